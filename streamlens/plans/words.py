@@ -304,3 +304,11 @@ WHERE word IN (SELECT term FROM term_lists WHERE list_name = 'blocked')
 BUCKET_LINE_COUNTS_SQL = f"""
 SELECT {_HOUR_OF_ARRIVAL} AS bucket_start, count(*) AS lines FROM text_lines GROUP BY 1
 """
+
+
+def socket_word_count(lines: DataFrame, batch_interval: str = "10 seconds") -> DataFrame:
+    """Words per batch of socket lines, a batch being a tumbling interval of the
+    arrival ``timestamp`` (so results do not depend on trigger timing)."""
+    tokens = lines.select(bucket_start("timestamp", batch_interval).alias("batch_start"),
+                          F.explode(split_single_space("value")).alias("word"))
+    return tokens.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"))

@@ -74,3 +74,32 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of a job below the checkpoint root."""
     path = os.path.join(checkpoint_root(spark), "streamlens", job, uuid.uuid4().hex)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Jobs that run Python on executors (pandas functions, per-partition
+    writers) pickle references to this package's functions.  The package is
+    zipped once per application and added with ``addPyFile``, which copies it
+    to every executor, as ``--py-files`` would at submit time.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    handle, archive = tempfile.mkstemp(prefix="streamlens-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

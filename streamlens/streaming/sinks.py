@@ -84,8 +84,12 @@ def to_console(stream: DataFrame, num_rows: int = 20, truncate: bool = False,
 
 
 def write_text_per_group(df: DataFrame, path: str, group_col: str, line: F.Column) -> None:
-    """Write ``line`` as text, one output folder per value of ``group_col``."""
-    (df.select(F.col(group_col), line.alias("value"))
+    """Write ``line`` as text, one output folder per value of ``group_col``.
+
+    Rows are first hash-partitioned by the group, so every folder is written
+    by one task as one file and the groups are written in parallel.
+    """
+    (df.select(F.col(group_col), line.alias("value")).repartition(group_col)
      .write.mode("overwrite").partitionBy(group_col).text(path))
 
 
