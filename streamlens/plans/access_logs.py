@@ -18,6 +18,7 @@ from streamlens.functions.logs import (
 )
 from streamlens.operators.lookups import maybe_broadcast
 from streamlens.operators.ranking import top_k_per_group
+from streamlens.operators.sketches import distinct_per_window
 from streamlens.operators.running import (
     bucket_span,
     running_total_series,
@@ -283,10 +284,13 @@ def approx_size_quantiles(reqs: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def approx_distinct_ips_per_day(reqs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct addresses per UTC day (HyperLogLog++, ~1% error)."""
-    return (reqs.groupBy(F.window("ts", "1 day").start.alias("day_start"))
-            .agg(F.approx_count_distinct("ip", rsd).alias("distinct_ips")))
+def approx_distinct_ips_per_day(reqs: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct addresses per UTC day.
+
+    By default the count is exact (see ``distinct_per_window``); with ``rsd``
+    a HyperLogLog++ sketch of that relative error is used instead.
+    """
+    return distinct_per_window(reqs, "ts", 86400, "ip", "day_start", "distinct_ips", rsd)
 
 
 # --- export ------------------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.lookups import keep_listed, maybe_broadcast
 from streamlens.operators.running import ordered_running_total
+from streamlens.operators.sketches import distinct_per_window
 from streamlens.operators.state import idle_evicting_counts
 from streamlens.operators.windows import (
     MICROS,
@@ -163,11 +164,10 @@ def interaction_window_rows(df: DataFrame) -> DataFrame:
     return assign_windows(df.select("user_a", "user_b", "ts", "interaction"), "ts", 1200, 600)
 
 
-def approx_distinct_users_per_window(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct acting users per UTC hour (HyperLogLog++, ~1% error)."""
+def approx_distinct_users_per_window(df: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct acting users per UTC hour (exact by default, a sketch with ``rsd``)."""
     rows = df.where(F.col("ts").isNotNull() & F.col("user_a").isNotNull())
-    return (rows.groupBy(bucket_start("ts", HOUR).alias("window_start"))
-            .agg(F.approx_count_distinct("user_a", rsd).alias("users_est")))
+    return distinct_per_window(rows, "ts", HOUR, "user_a", "window_start", "users_est", rsd)
 
 
 # --- joined keyed streams ----------------------------------------------------
