@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 # English month abbreviations, as written in access logs.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
-# The whole-line form.  Groups: 1 ip, 2 identd, 3 user, 4 date and time,
-# 5 zone, 6 method, 7 path, 8 protocol, 9 status, 10 size.
+# The whole-line form: ip, identd, user, [date and time, zone],
+# "method, path, protocol", status, size.
 ACCESS_LOG_PATTERN = (
     "^([^ ]+) ([^ ]+) ([^ ]+) "
     "\\[(\\d{1,2}/(?:" + MONTHS + ")/\\d{4}:\\d{1,2}:\\d{2}:\\d{2}) ([+-]\\d{4})\\] "
@@ -42,43 +42,100 @@ def parse_access_log(df: DataFrame, line_col: str = "line") -> DataFrame:
     ``parsed`` is true exactly for lines of the access-log form with a real
     calendar time and a SIZE within bigint; every other column is null when
     ``parsed`` is false.  Works on batch and streaming DataFrames alike.
+
+    The work is staged in successive projections (test and split, then the
+    time and size casts, then the checks), each referring to the previous
+    stage's columns.  The optimizer does not inline an expensive expression
+    that is used several times, so the regular expression, the split and the
+    time parse each run once per line.
     """
     line = F.col(line_col)
+    keep = [F.col(c) for c in df.columns]
     shaped = line.rlike(ACCESS_LOG_PATTERN) & ~F.contains(line, F.lit(UNDECODABLE))
     # A line of the right shape has exactly ten space-free pieces:
     # ip, identd, user, [time, zone], "method, path, protocol", status, size.
-    p = F.when(shaped, F.split(line, " ", -1))
-    stamp = F.concat_ws(" ", F.substring(p[3], 2, 100), F.substring(p[4], 1, 5))
-    size_text = p[9]
-    ts = F.try_to_timestamp(stamp, F.lit(LOG_TIME_FORMAT))
-    size = F.when(size_text != "-", size_text.try_cast("bigint"))
-    ok = shaped & ts.isNotNull() & ((size_text == "-") | size.isNotNull())
-    ok = F.coalesce(ok, F.lit(False))
+    split = df.select(*keep, F.when(shaped, F.split(line, " ", -1)).alias("_p"))
+    p = F.col("_p")
+    stamped = split.select(*keep, "_p", F.concat_ws(
+        " ", F.substring(p[3], 2, 100), F.substring(p[4], 1, 5)).alias("_stamp"))
+    typed = stamped.select(
+        *keep, "_p", "_stamp",
+        F.try_to_timestamp(F.col("_stamp"), F.lit(LOG_TIME_FORMAT)).alias("_ts"),
+        F.when(p[9] != "-", p[9].try_cast("bigint")).alias("_size"))
+    ok = F.coalesce(p.isNotNull() & F.col("_ts").isNotNull()
+                    & ((p[9] == "-") | F.col("_size").isNotNull()), F.lit(False))
+    checked = typed.select(*keep, "_p", "_stamp", "_ts", "_size", ok.alias("parsed"))
     fields = {
         "ip": p[0],
         "client_identd": p[1],
         "user_id": p[2],
-        "date_time_string": stamp,
+        "date_time_string": F.col("_stamp"),
         "method": F.substring(p[5], 2, 1 << 20),
         "endpoint": p[6],
         "protocol": F.regexp_replace(p[7], '"$', ""),
         "response_code": p[8].cast("int"),
-        "content_size": size,
-        "ts": ts,
+        "content_size": F.col("_size"),
+        "ts": F.col("_ts"),
     }
-    return df.select(*df.columns,
-                     *[F.when(ok, expr).alias(name) for name, expr in fields.items()],
-                     ok.alias("parsed"))
+    return checked.select(*keep,
+                          *[F.when(F.col("parsed"), expr).alias(name)
+                            for name, expr in fields.items()],
+                          "parsed")
+
+
+def _shaped(line_col: str):
+    line = F.col(line_col)
+    return line.rlike(ACCESS_LOG_PATTERN) & ~F.contains(line, F.lit(UNDECODABLE))
+
+
+def _typed(shaped_rows: DataFrame, line_col: str) -> DataFrame:
+    """Split lines known to have the right shape and cast time and size."""
+    keep = [F.col(c) for c in shaped_rows.columns]
+    split = shaped_rows.select(*keep, F.split(F.col(line_col), " ", -1).alias("_p"))
+    p = F.col("_p")
+    stamped = split.select(*keep, "_p", F.concat_ws(
+        " ", F.substring(p[3], 2, 100), F.substring(p[4], 1, 5)).alias("_stamp"))
+    return stamped.select(
+        *keep, "_p", "_stamp",
+        F.try_to_timestamp(F.col("_stamp"), F.lit(LOG_TIME_FORMAT)).alias("_ts"),
+        F.when(p[9] != "-", p[9].try_cast("bigint")).alias("_size"))
+
+
+def _valid() -> Column:
+    return F.col("_ts").isNotNull() & ((F.col("_p")[9] == "-") | F.col("_size").isNotNull())
 
 
 def parsed_requests(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Only the lines that parse, with their parsed fields."""
-    return parse_access_log(df, line_col).where("parsed").drop("parsed")
+    """Only the lines that parse, with their parsed fields.
+
+    The shape test runs first, as a plain filter the optimizer can push to
+    the scan, so splitting and time parsing only run on lines of the right
+    shape.
+    """
+    typed = _typed(df.where(_shaped(line_col)), line_col).where(_valid())
+    p = F.col("_p")
+    return typed.select(
+        *df.columns,
+        p[0].alias("ip"),
+        p[1].alias("client_identd"),
+        p[2].alias("user_id"),
+        F.col("_stamp").alias("date_time_string"),
+        F.substring(p[5], 2, 1 << 20).alias("method"),
+        p[6].alias("endpoint"),
+        F.regexp_replace(p[7], '"$', "").alias("protocol"),
+        p[8].cast("int").alias("response_code"),
+        F.col("_size").alias("content_size"),
+        F.col("_ts").alias("ts"),
+    )
 
 
 def rejected_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Only the lines that do not parse, unchanged."""
-    return parse_access_log(df, line_col).where(~F.col("parsed")).select(*df.columns)
+    """Only the lines that do not parse, unchanged: lines of the wrong shape,
+    and lines of the right shape with an impossible time or an oversized SIZE."""
+    shaped = _shaped(line_col)
+    misshapen = df.where(~F.coalesce(shaped, F.lit(False)))
+    invalid = _typed(df.where(shaped), line_col).where(~_valid()).select(*df.columns)
+    return misshapen.unionByName(invalid)
 
 
 def render_access_log(ip: Column, client_identd: Column, user_id: Column,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.running import bucket_span
 from streamlens.operators.windows import MICROS, seconds_of
+from streamlens.session import materialize
 
 
 def idle_evicting_counts(counts: DataFrame, key: str, bucket_col: str, value_col: str,
@@ -25,6 +26,7 @@ def idle_evicting_counts(counts: DataFrame, key: str, bucket_col: str, value_col
     ``idle_buckets`` buckets (that one included) had rows; buckets run from
     the first to the last bucket of the data.
     """
+    counts = materialize(counts)
     span = bucket_span(counts, bucket_col)
     if span is None:
         return counts.select(bucket_col, key, F.col(value_col).cast("bigint")).limit(0)

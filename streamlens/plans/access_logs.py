@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.logs import (
     ACCESS_LOG_PATTERN,
-    parse_access_log,
     parsed_requests,
+    rejected_lines,
     render_access_log,
 )
 from streamlens.operators.lookups import maybe_broadcast
@@ -31,7 +31,7 @@ from streamlens.operators.windows import (
     sliding_aggregate,
     tumbling_aggregate,
 )
-from streamlens.session import new_work_dir
+from streamlens.session import materialize, new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import run_until_done
@@ -55,13 +55,12 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_batch(batch: DataFrame, parsed_path: str, rejects_path: str, batch_id: int) -> None:
     """Split one micro-batch of raw lines into parsed rows and rejects."""
-    checked = parse_access_log(batch).persist()
+    lines = batch.persist()
     try:
-        sinks.write_batch(checked.where("parsed").select(*INGEST_COLUMNS), parsed_path, batch_id)
-        sinks.write_batch(checked.where(~F.col("parsed")).select(*REJECT_COLUMNS),
-                          rejects_path, batch_id)
+        sinks.write_batch(parsed_requests(lines).select(*INGEST_COLUMNS), parsed_path, batch_id)
+        sinks.write_batch(rejected_lines(lines).select(*REJECT_COLUMNS), rejects_path, batch_id)
     finally:
-        checked.unpersist()
+        lines.unpersist()
 
 
 def start_ingest(lines: DataFrame, parsed_path: str, rejects_path: str, checkpoint: str):
@@ -98,7 +97,7 @@ def run_access_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, exactly as given."""
-    return parse_access_log(lines).where(~F.col("parsed")).select(*REJECT_COLUMNS)
+    return rejected_lines(lines).select(*REJECT_COLUMNS)
 
 
 # --- per-request jobs --------------------------------------------------------
@@ -188,11 +187,12 @@ def status_running_totals(reqs: DataFrame) -> DataFrame:
 
 def ip_key_count(reqs: DataFrame) -> DataFrame:
     """Per hour, the number of distinct addresses seen up to the end of that hour."""
-    first_seen = reqs.groupBy("ip").agg(F.min("ts").alias("first_ts"))
-    new_keys = tumbling_aggregate(first_seen, "first_ts", HOUR, [], [Agg("keys", "count")])
-    hours = reqs.select(bucket_start("ts", HOUR).alias("bucket_start"))
+    pairs = materialize(reqs.select(bucket_start("ts", HOUR).alias("bucket_start"), "ip")
+                        .distinct())
+    first_seen = pairs.groupBy("ip").agg(F.min("bucket_start").alias("bucket_start"))
+    new_keys = first_seen.groupBy("bucket_start").agg(F.count(F.lit(1)).alias("keys"))
     return running_total_series(new_keys, "bucket_start", "keys", HOUR,
-                                span=bucket_span(hours, "bucket_start"))
+                                span=bucket_span(pairs, "bucket_start"))
 
 
 def response_code_totals(reqs: DataFrame) -> DataFrame:

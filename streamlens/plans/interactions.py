@@ -22,7 +22,7 @@ from streamlens.operators.windows import (
     sliding_aggregate,
     tumbling_aggregate,
 )
-from streamlens.session import new_work_dir
+from streamlens.session import materialize, new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import run_until_done
@@ -141,7 +141,7 @@ def late_interaction_counts_append(df: DataFrame, delay_s: int = 300,
     """
     rows = df.where(F.col("ts").isNotNull()).withColumn(
         "_batch", bucket_start("arrived_at", batch_size_s))
-    batch_max = rows.groupBy("_batch").agg(F.max("ts").alias("_max_ts"))
+    batch_max = materialize(rows.groupBy("_batch").agg(F.max("ts").alias("_max_ts")))
     earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = batch_max.select(
         "_batch", (F.unix_micros(F.max("_max_ts").over(earlier)) - delay_s * MICROS).alias("_wm"))

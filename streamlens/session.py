@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for the few calendar operations, adaptive
 # execution for partition coalescing and skew splitting.
@@ -56,7 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
     if root:
         if root.startswith("file:"):
             root = root[len("file:"):]
@@ -70,6 +74,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small intermediate results that a job reads more than once (for
+    a scalar, a size check and the main plan), so the raw input is not
+    scanned again.  The checkpoint lives in the shared checkpoint folder and
+    survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of a job below the checkpoint root."""
     path = os.path.join(checkpoint_root(spark), "streamlens", job, uuid.uuid4().hex)
