@@ -225,3 +225,37 @@ def test_live_view_publishes_latest_closed_window(spark):
     assert [(r["rank"], r["tag"], r["n"]) for r in view] == [(1, "#c", 1)]
     assert view[0]["window_start"].replace(tzinfo=UTC) == T0 + dt.timedelta(seconds=600)
     assert F is not None
+
+
+def test_idle_state_stream_matches_table_form(spark):
+    from streamlens.streaming.state import idle_state_stream
+    import random
+    rng = random.Random(5)
+    frames = []
+    for hour in range(12):
+        rows = [(hour * 3600 + rng.randrange(0, 3600), rng.choice([1, 2, 3]))
+                for _ in range(rng.choice([0, 2, 4]))]
+        frames.append(pd.DataFrame([{"user_a": u, "user_b": 9, "ts": T0 + dt.timedelta(seconds=s),
+                                     "interaction": "RT", "src_file": f"f{hour}",
+                                     "arrived_at": T0 + dt.timedelta(hours=hour)} for s, u in rows],
+                                   columns=["user_a", "user_b", "ts", "interaction", "src_file",
+                                            "arrived_at"]))
+    # two far-future files: the first moves the watermark, the second fires the timers
+    for k in (1, 2):
+        frames.append(interaction_frame([(86400 * 10 * k, "RT")], f"late{k}", T0 + dt.timedelta(days=k)))
+        frames[-1]["user_a"] = 99
+    frames = [f for f in frames if len(f)]
+    src, work = scratch(), scratch()
+    write_files(src, frames, INTERACTION_ARROW)
+    stream = (spark.readStream.schema(SCHEMAS["interactions"]).option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    run_until_done(sinks.to_batch_folders(idle_state_stream(stream), f"{work}/o", f"{work}/cp"))
+    streamed = {(r["bucket_start"], r["user_id"], r["n"])
+                for r in sinks.read_batches(spark, f"{work}/o").collect() if r["user_id"] != 99}
+    table = spark.read.schema(SCHEMAS["interactions"]).parquet(src).where(F.col("user_a") != 99)
+    expected = {(r["bucket_start"], r["user_id"], r["n"])
+                for r in interactions.user_idle_state(table).collect()}
+    last = max(b for b, _, _ in expected)
+    # the table form stops at its last hour; the stream goes on until eviction
+    assert {e for e in streamed if e[0] <= last} == expected
+    assert all(b <= last + dt.timedelta(hours=2) for b, _, _ in streamed)
