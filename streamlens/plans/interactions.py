@@ -98,7 +98,8 @@ def run_mentioned_users(spark: SparkSession, folder: str, trigger: str | None =
 
 def watchlist_activity(df: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Rows of watch-listed users per 60-minute window sliding every 10 minutes."""
-    listed = watchlist.select(F.col("user_id").alias("user_a")).distinct()
+    # A semi join keeps each row once however often an id is listed.
+    listed = watchlist.select(F.col("user_id").alias("user_a"))
     rows = keep_listed(df.select("user_a", "ts"), listed, ["user_a"])
     return sliding_aggregate(rows, "ts", 3600, 600, ["user_a"], [Agg("n", "count")])
 
@@ -108,7 +109,7 @@ def run_watchlist_activity(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "watchlist_activity")
     watchlist = read_table(spark, folder, "watchlist")
     counts = watchlist_activity(stream_table(spark, folder, "interactions"),
-                                F.broadcast(watchlist.distinct()))
+                                F.broadcast(watchlist))
     run_until_done(sinks.to_batch_folders(counts, f"{work}/snapshots", f"{work}/checkpoint",
                                           output_mode="complete"))
     return sinks.read_latest_batch(spark, f"{work}/snapshots")

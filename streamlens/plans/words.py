@@ -41,9 +41,12 @@ def words(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def blocked_terms(term_lists: DataFrame) -> DataFrame:
-    """Distinct terms of the ``blocked`` list, as ``word``."""
-    return (term_lists.where(F.col("list_name") == "blocked")
-            .select(F.col("term").alias("word")).distinct())
+    """Terms of the ``blocked`` list, as ``word``.
+
+    Used only in semi and anti joins, where a term listed twice still
+    matches each token once, so no de-duplication shuffle is needed.
+    """
+    return term_lists.where(F.col("list_name") == "blocked").select(F.col("term").alias("word"))
 
 
 # --- counts per hour and running counts --------------------------------------
@@ -169,15 +172,15 @@ def run_sql_word_totals(spark: SparkSession, folder: str) -> DataFrame:
 def word_ranking(lines: DataFrame) -> DataFrame:
     """Words ranked by frequency after turning , . - into spaces and lower-casing.
 
-    Ranks are numbered per block of equal count and first character, in
-    parallel, and offset by the sizes of the earlier blocks, so no single task
-    sorts the whole vocabulary.
+    Ranks are numbered per block of equal count and first two characters (a
+    prefix orders like the words it starts), in parallel, and offset by the
+    sizes of the earlier blocks, so no single task sorts the whole vocabulary.
     """
     tokens = lines.select(F.explode(split_ascii_whitespace(
         F.lower(replace_separators("value")))).alias("word"))
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    keyed = counts.withColumn("_neg_n", -F.col("n")).withColumn("_first", F.substring("word", 1, 1))
-    ranked = ordered_running_total(keyed, ["word"], None, ["_neg_n", "_first"],
+    keyed = counts.withColumn("_neg_n", -F.col("n")).withColumn("_prefix", F.substring("word", 1, 2))
+    ranked = ordered_running_total(keyed, ["word"], None, ["_neg_n", "_prefix"],
                                    number_col="rank")
     return ranked.select("word", "n", "rank")
 

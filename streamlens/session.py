@@ -96,15 +96,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of ``spark``.
+    """Make this package importable in the Python workers of a local session.
 
     Jobs that run Python on executors (pandas functions, per-partition
-    writers) pickle references to this package's functions.  The package is
-    zipped once per application and added with ``addPyFile``, which copies it
-    to every executor, as ``--py-files`` would at submit time.
+    writers) pickle references to this package's functions.  In local mode
+    the package is zipped once per application and added with ``addPyFile``.
+    On a cluster the package is expected on the executors already, shipped
+    at submit time with ``--py-files`` (or installed in their environment).
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     import zipfile
 
