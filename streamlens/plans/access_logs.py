@@ -351,7 +351,7 @@ def run_ip_key_count(spark: SparkSession, folder: str) -> DataFrame:
     return ip_key_count(requests(spark, folder))
 
 
-# --- reference SQL (DuckDB) over the stored tables -----------------------------
+# --- the same results stated in DuckDB SQL over the stored tables -------------
 
 # Parsed requests: lines of the full access-log form with a real time and a
 # SIZE within bigint, split on their nine single spaces.

@@ -83,7 +83,7 @@ def run_combined_line_stream(spark: SparkSession, folder: str) -> DataFrame:
                                 broker_records(spark, folder))
 
 
-# --- reference SQL (DuckDB) over the stored tables -----------------------------
+# --- the same results stated in DuckDB SQL over the stored tables -------------
 
 BROKER_DECODE_SQL = """
 SELECT topic, partition, "offset", "timestamp", decode(value) AS line

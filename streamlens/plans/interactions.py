@@ -108,8 +108,7 @@ def run_watchlist_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Watch-list activity as a complete-mode stream with a static watch list."""
     work = new_work_dir(spark, "watchlist_activity")
     watchlist = read_table(spark, folder, "watchlist")
-    counts = watchlist_activity(stream_table(spark, folder, "interactions"),
-                                F.broadcast(watchlist))
+    counts = watchlist_activity(stream_table(spark, folder, "interactions"), watchlist)
     run_until_done(sinks.to_batch_folders(counts, f"{work}/snapshots", f"{work}/checkpoint",
                                           output_mode="complete"))
     return sinks.read_latest_batch(spark, f"{work}/snapshots")
@@ -367,7 +366,7 @@ def run_user_idle_state(spark: SparkSession, folder: str) -> DataFrame:
     return user_idle_state(interactions(spark, folder))
 
 
-# --- reference SQL (DuckDB) over the stored tables -----------------------------
+# --- the same results stated in DuckDB SQL over the stored tables -------------
 
 INTERACTION_INGEST_SQL = """
 SELECT user_a, user_b, ts, interaction, src_file FROM interactions

@@ -98,7 +98,7 @@ def run_bucket_values_with_fixed(spark: SparkSession, folder: str) -> DataFrame:
     return bucket_values_with_fixed(number_lines(spark, folder))
 
 
-# --- reference SQL (DuckDB) over the stored tables -----------------------------
+# --- the same results stated in DuckDB SQL over the stored tables -------------
 
 _INTEGERS = """
 WITH tokens AS (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.orders import normalise_side, parse_order_time, value_cents
-from streamlens.operators.lookups import cogroup_lists, keep_listed
+from streamlens.operators.lookups import cogroup_lists, keep_listed, maybe_broadcast
 from streamlens.operators.windows import Agg, bucket_start, sliding_aggregate
 from streamlens.session import new_work_dir
 from streamlens.sources.tables import read_table, stream_table
@@ -71,7 +71,11 @@ def upsert_batch(batch: DataFrame, table_path: str, quarantine_path: str, batch_
         try:
             stored = (spark.read.schema(f"{TABLE_SCHEMA}, batch_id bigint").parquet(table_path)
                       .where(F.col("batch_id") < batch_id).select("order_id"))
-            fresh = fresh.join(stored, "order_id", "left_anti")
+            # Only stored ids that occur in this batch matter: a semi join with
+            # the batch's ids (broadcast when they fit) scans one column of the
+            # table instead of shuffling all of it.
+            seen = stored.join(maybe_broadcast(fresh.select("order_id")), "order_id", "left_semi")
+            fresh = fresh.join(seen, "order_id", "left_anti")
         except Exception as err:  # the table does not exist before its first batch
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
@@ -179,7 +183,7 @@ def run_order_value_by_customer_window(spark: SparkSession, folder: str) -> Data
     return order_value_by_customer_window(trade_orders(spark, folder))
 
 
-# --- reference SQL (DuckDB) over the stored tables -----------------------------
+# --- the same results stated in DuckDB SQL over the stored tables -------------
 
 _TIMED = """
 WITH o AS (

@@ -255,7 +255,7 @@ def run_bucket_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     return bucket_line_counts(text_lines(spark, folder))
 
 
-# --- reference SQL (DuckDB) over the stored tables -----------------------------
+# --- the same results stated in DuckDB SQL over the stored tables -------------
 
 _HOUR_OF_ARRIVAL = "to_timestamp(epoch_us(arrived_at) // 3600000000 * 3600)"
 

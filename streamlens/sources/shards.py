@@ -10,7 +10,7 @@ executors from the ``client`` option, an import path ``"module:factory"``
 called with the source options.  A client has ``shards()``,
 ``latest(shard)`` (the newest sequence number, or -1 for an empty shard)
 and ``read(shard, after, upto)`` (records with ``after < seq <= upto``, as
-``(sequence_number, arrival_timestamp, partition_key, data)``).
+``(sequence_number, arrival_epoch_ms, partition_key, data)``).
 ``JsonLinesShardClient`` serves shards from local JSON-lines files.
 """
 
@@ -21,14 +21,13 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
-
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
-SHARD_SCHEMA = ("shard_id string, sequence_number bigint, arrival_timestamp timestamp, "
-                "partition_key string, data binary")
+# Arrival times travel as epoch milliseconds and become timestamps in Spark,
+# so they do not depend on the session time zone.
+SOURCE_SCHEMA = ("shard_id string, sequence_number bigint, arrival_ms bigint, "
+                 "partition_key string, data binary")
 
 
 def load_client(options: dict):
@@ -83,7 +82,7 @@ class ShardStreamSource(DataSource):
         return "shardstream"
 
     def schema(self) -> str:
-        return SHARD_SCHEMA
+        return SOURCE_SCHEMA
 
     def streamReader(self, schema) -> ShardStreamReader:
         return ShardStreamReader(dict(self.options))
@@ -123,8 +122,7 @@ class JsonLinesShardClient:
         for rec in self._records(shard):
             if after < int(rec["seq"]) <= upto:
                 data = rec["data"]
-                arrival = EPOCH + timedelta(milliseconds=int(rec["arrival"]))
-                yield (int(rec["seq"]), arrival,
+                yield (int(rec["seq"]), int(rec["arrival"]),
                        rec.get("key"),
                        None if data is None else bytes(data, "latin-1"))
 
@@ -140,4 +138,7 @@ def shard_stream(spark, client: str, start: str = "latest", **options) -> object
               .option("startingPosition", start))
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load()
+    records = reader.load()
+    return records.select("shard_id", "sequence_number",
+                          F.timestamp_millis("arrival_ms").alias("arrival_timestamp"),
+                          "partition_key", "data")

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions of their rules."""
+"""Jobs without a SQL statement of their result, checked against plain-Python versions of their rules."""
 
 from __future__ import annotations
 

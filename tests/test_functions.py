@@ -70,6 +70,7 @@ def test_exact_square_of_extreme_values(spark):
 
 
 def test_parse_access_log_sizes_hours_and_rejects(spark):
+    # made-up log lines for the test, some deliberately malformed
     lines = [
         '10.0.0.1 - - [03/Mar/2031:16:42:02 +0000] "GET /a HTTP/1.1" 200 512',
         '10.0.0.1 - u1 [3/Mar/2031:1:02:03 -0800] "POST /b?x=1 HTTP/2.0" 304 -',
@@ -115,6 +116,7 @@ def test_value_cents_rounds_half_away_from_zero(spark):
 
 
 def test_decode_utf8_skips_invalid_and_null(spark):
+    # made-up bytes for the test; the second is deliberately not UTF-8
     df = spark.createDataFrame([(bytearray(b"ok \xc3\xa9"),), (bytearray(b"\xff\xfe{"),), (None,)],
                                "v binary")
     assert [r[0] for r in df.select(decode_utf8("v")).collect()] == ["ok é", None, None]

@@ -1,4 +1,5 @@
-"""Regression cases for behaviours of the original lessons that are settled here."""
+"""Regression cases for edge behaviours: sizes, windows, keyword cleaning, empty
+batches, block lists, message payloads and export records."""
 
 from __future__ import annotations
 
