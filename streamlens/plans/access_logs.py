@@ -262,6 +262,16 @@ def window_status_counts(reqs: DataFrame) -> DataFrame:
                              [Agg("n", "count")], offset=SHORT_OFFSET)
 
 
+def window_max_response_size(reqs: DataFrame) -> DataFrame:
+    """Largest response size in 6-minute windows ending every 4 minutes.
+
+    Windows with requests but no known size hold null.
+    """
+    return sliding_aggregate(reqs, "ts", SHORT_WINDOW, SHORT_SLIDE, [],
+                             [Agg("max_size", "max", F.col("content_size"))],
+                             offset=SHORT_OFFSET)
+
+
 def window_bytes_total(reqs: DataFrame) -> DataFrame:
     """Bytes served in 30-minute windows starting every 10 minutes."""
     return sliding_aggregate(reqs, "ts", 30 * 60, 10 * 60, [],
@@ -331,6 +341,10 @@ def run_top_ips_per_window(spark: SparkSession, folder: str) -> DataFrame:
     return top_ips_per_window(requests(spark, folder))
 
 
+def run_window_max_response_size(spark: SparkSession, folder: str) -> DataFrame:
+    return window_max_response_size(requests(spark, folder))
+
+
 def run_window_bytes_total(spark: SparkSession, folder: str) -> DataFrame:
     return window_bytes_total(requests(spark, folder))
 
@@ -444,6 +458,12 @@ SELECT to_timestamp(end_s - 360) AS window_start, to_timestamp(end_s) AS window_
 FROM win GROUP BY end_s, ip
 """
 
+WINDOW_MAX_RESPONSE_SIZE_SQL = PARSED_REQUESTS_SQL + _SHORT_WINDOWS + """
+SELECT to_timestamp(end_s - 360) AS window_start, to_timestamp(end_s) AS window_end,
+       max(content_size) AS max_size
+FROM win GROUP BY end_s
+"""
+
 WINDOW_STATUS_COUNTS_SQL = PARSED_REQUESTS_SQL + _SHORT_WINDOWS + """
 SELECT to_timestamp(end_s - 360) AS window_start, to_timestamp(end_s) AS window_end,
        response_code, count(*) AS n

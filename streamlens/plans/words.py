@@ -21,9 +21,9 @@ from streamlens.functions.text import (
 )
 from streamlens.operators.lookups import drop_listed, keep_listed
 from streamlens.operators.ranking import top_k_per_group
-from streamlens.operators.running import ordered_running_total
+from streamlens.operators.running import bucket_span, ordered_running_total, running_total_series
 from streamlens.operators.windows import Agg, bucket_start, sliding_aggregate
-from streamlens.session import new_work_dir
+from streamlens.session import materialize, new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import run_until_done
@@ -167,6 +167,21 @@ def run_sql_word_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("total").cast("bigint").alias("total"))
 
 
+def vocabulary_growth(lines: DataFrame) -> DataFrame:
+    """Per hour of arrival, the number of distinct tokens seen up to its end.
+
+    This is the number of keys a running word count holds in its state after
+    each hour; hours without lines are included and the count never falls.
+    """
+    pairs = materialize(words(lines.select(
+        bucket_start("arrived_at", HOUR).alias("bucket_start"), "value"), "bucket_start")
+        .distinct())
+    first_seen = pairs.groupBy("word").agg(F.min("bucket_start").alias("bucket_start"))
+    new_words = first_seen.groupBy("bucket_start").agg(F.count(F.lit(1)).alias("words"))
+    return running_total_series(new_words, "bucket_start", "words", HOUR,
+                                span=bucket_span(pairs, "bucket_start"))
+
+
 # --- rankings ----------------------------------------------------------------
 
 def word_ranking(lines: DataFrame) -> DataFrame:
@@ -251,6 +266,10 @@ def run_line_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return line_tokens(text_lines(spark, folder))
 
 
+def run_vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return vocabulary_growth(text_lines(spark, folder))
+
+
 def run_bucket_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     return bucket_line_counts(text_lines(spark, folder))
 
@@ -304,6 +323,19 @@ SELECT count(*) AS dropped FROM text_lines, unnest(string_split(value, ' ')) t(w
 WHERE word IN (SELECT term FROM term_lists WHERE list_name = 'blocked')
 """
 
+VOCABULARY_GROWTH_SQL = """
+WITH firsts AS (
+  SELECT word, min(epoch_us(arrived_at) // 3600000000) AS h
+  FROM text_lines, unnest(string_split(value, ' ')) t(word) GROUP BY 1
+), hours AS (
+  SELECT range AS h FROM range((SELECT min(epoch_us(arrived_at)) // 3600000000 FROM text_lines),
+                               (SELECT max(epoch_us(arrived_at)) // 3600000000 FROM text_lines) + 1)
+)
+SELECT to_timestamp(hours.h * 3600) AS bucket_start,
+       CAST((SELECT count(*) FROM firsts WHERE firsts.h <= hours.h) AS BIGINT) AS words
+FROM hours
+"""
+
 BUCKET_LINE_COUNTS_SQL = f"""
 SELECT {_HOUR_OF_ARRIVAL} AS bucket_start, count(*) AS lines FROM text_lines GROUP BY 1
 """
