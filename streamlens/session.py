@@ -74,16 +74,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Compute ``df`` once, write it as a Parquet table in the shared work
+    folder and return the table, cutting the lineage.
 
     Used for small intermediate results that a job reads more than once (for
-    a scalar, a size check and the main plan), so the raw input is not
-    scanned again.  The checkpoint lives in the shared checkpoint folder and
-    survives the loss of executors.
+    a scalar, a size check and the main plan), so the raw input is scanned
+    once.  Unlike an eager ``checkpoint()``, which runs the plan a second time
+    to write it unless it is cached, this is a single job, and the written
+    table survives the loss of executors.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:

@@ -47,14 +47,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+# Files per micro-batch of a table stream: bounds the size of a batch when a
+# first run meets a large backlog of files.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Read a stored table as a file stream with its declared schema.
 
     The folder is watched for files named ``<name>.parquet`` (or any file
     below a ``<name>.parquet`` folder), so new files dropped there are picked
     up by a running query and a restart resumes after the files it has
-    already committed to its checkpoint.
+    already committed to its checkpoint.  At most ``max_files_per_trigger``
+    files go into one micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
