@@ -114,16 +114,23 @@ def stream_text_files(spark: SparkSession, folder: str,
     return reader.load(folder)
 
 
+# Time format of CSV feeds: ISO-8601 with microseconds and offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def stream_csv_files(spark: SparkSession, path: str, schema: str | StructType,
                      sep: str = ",", max_files_per_trigger: int | None = None,
                      glob: str | None = None) -> DataFrame:
     """Stream headerless CSV files from a folder with a declared schema.
 
     Malformed fields become null rather than failing the query, so the
-    caller can validate and quarantine rows.
+    caller can validate and quarantine rows.  Spaces around values are kept,
+    an unquoted empty field is null and a quoted empty field is an empty
+    string.
     """
     reader = (spark.readStream.schema(schema).option("sep", sep).option("header", "false")
-              .option("mode", "PERMISSIVE"))
+              .option("mode", "PERMISSIVE").option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
