@@ -25,7 +25,7 @@ from streamlens.operators.windows import (
 from streamlens.session import materialize, new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
-from streamlens.streaming.runner import run_until_done
+from streamlens.streaming.runner import run_every, run_until_done
 
 CODES = ["RT", "MT", "RE"]
 RAW_COLUMNS = ["user_a", "user_b", "ts", "interaction", "src_file", "arrived_at"]
@@ -77,20 +77,21 @@ def start_mentioned_users(stream: DataFrame, path: str, checkpoint: str):
     return sinks.to_parquet(mentioned_users(stream), path, checkpoint)
 
 
-def run_mentioned_users(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
-    """Stream mentioned users into a Parquet sink and read it back.
+def run_mentioned_users(spark: SparkSession, folder: str,
+                        trigger: str = "10 seconds") -> DataFrame:
+    """Stream mentioned users into a Parquet sink on a processing-time trigger.
 
-    With ``trigger`` (such as ``"10 seconds"``) the query keeps running on a
-    processing-time trigger and is returned unfinished to the caller's
-    control; by default it processes the stored files and stops.
+    The query is started, given the time to process everything stored, then
+    stopped; a restart with the same checkpoint would continue from there.
     """
     work = new_work_dir(spark, "mentioned_users")
     writer = start_mentioned_users(stream_table(spark, folder, "interactions"),
                                    f"{work}/out", f"{work}/checkpoint")
-    if trigger:
-        writer.trigger(processingTime=trigger).start()
-        return spark.read.schema("user_b bigint").parquet(f"{work}/out")
-    run_until_done(writer)
+    query = run_every(writer, trigger)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return spark.read.schema("user_b bigint").parquet(f"{work}/out")
 
 
@@ -327,7 +328,12 @@ def run_late_interaction_counts_append(spark: SparkSession, folder: str) -> Data
 
 
 def run_late_interaction_counts_complete(spark: SparkSession, folder: str) -> DataFrame:
-    return late_interaction_counts_complete(interactions(spark, folder))
+    """The complete-mode stream: every window is kept, late rows included."""
+    work = new_work_dir(spark, "late_interaction_counts_complete")
+    counts = late_interaction_counts_complete(stream_table(spark, folder, "interactions"))
+    run_until_done(sinks.to_batch_folders(counts, f"{work}/snapshots", f"{work}/checkpoint",
+                                          output_mode="complete"))
+    return sinks.read_latest_batch(spark, f"{work}/snapshots")
 
 
 def run_retweet_mention_inner(spark: SparkSession, folder: str) -> DataFrame:
