@@ -7,7 +7,7 @@ new files cannot change the shape of a running query.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,7 +142,3 @@ def with_arrival_time(df: DataFrame, column: str = "arrived_at") -> DataFrame:
     """Stamp each row of a file source with the modification time of its file."""
     return df.withColumn(column, F.col("_metadata.file_modification_time"))
 
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep only ``columns``, in that order."""
-    return df.select(*columns)

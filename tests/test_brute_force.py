@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 import re
-import unicodedata
 from collections import Counter
 
 import pandas as pd
@@ -197,4 +196,3 @@ def test_unicode_lower_matches_python_on_the_inputs(spark, path):
     from pyspark.sql import functions as F
     got = [r[0] for r in df.select(F.lower("v")).collect()]
     assert got == [v.lower() for v in values]
-    assert unicodedata is not None

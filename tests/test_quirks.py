@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from streamlens.functions.logs import parsed_requests
 from streamlens.plans import access_logs, exports, messages, numbers, words
 from streamlens.streaming.sinks import write_batch
@@ -87,4 +85,3 @@ def test_export_records_are_objects_keyed_by_vendor(spark):
     rows = {r["partition_key"]: r["record"] for r in exports.trip_records(trips, limit=5).collect()}
     assert rows == {"unknown": '{"pickup_timestamp":1,"rate_code":"1"}',
                     "V": '{"pickup_timestamp":2,"vendor_id":"V","payment_type":"C"}'}
-    assert F is not None

@@ -224,7 +224,6 @@ def test_live_view_publishes_latest_closed_window(spark):
     view = spark.table("global_temp.test_live_tags").collect()
     assert [(r["rank"], r["tag"], r["n"]) for r in view] == [(1, "#c", 1)]
     assert view[0]["window_start"].replace(tzinfo=UTC) == T0 + dt.timedelta(seconds=600)
-    assert F is not None
 
 
 def test_idle_state_stream_matches_table_form(spark):
