@@ -90,9 +90,9 @@ def restartable_word_count(spark: SparkSession, source_folder: str, work: str,
                            first_run_files: int, glob: str = "*.parquet"):
     """Count words from stored files in two runs sharing one checkpoint.
 
-    The first run reads ``first_run_files`` files (one per micro-batch) and
-    stops; the second restarts from the checkpoint, reads the remaining
-    files and stops.  Returns the final counts and both run summaries.
+    The first run reads the ``first_run_files`` oldest files in one
+    micro-batch and stops; the second restarts from the checkpoint, reads the
+    remaining files and stops.  Returns the final counts and both run summaries.
     """
     schema = "src_file string, line_no int, arrived_at timestamp, value string"
 
@@ -101,14 +101,12 @@ def restartable_word_count(spark: SparkSession, source_folder: str, work: str,
                 .option("pathGlobFilter", glob).parquet(source_folder))
 
     history, checkpoint = f"{work}/history", f"{work}/checkpoint"
-    first = start_running_word_count(source(1), history, checkpoint)
-    query = first.trigger(processingTime="0 seconds").start()
+    first = start_running_word_count(source(first_run_files), history, checkpoint)
+    query = first.trigger(processingTime="1 hour").start()
     try:
-        while True:
+        while query.exception() is None and not any(
+                p.get("numInputRows", 0) > 0 for p in query.recentProgress):
             query.awaitTermination(0.2)
-            done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-            if len(done) >= first_run_files or query.exception() is not None:
-                break
     finally:
         query.stop()
     first_summary = {"query_id": str(query.id), "run_id": str(query.runId)}
