@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.ranking import top_k_per_group
-from streamlens.streaming.sinks import publish_view
+from streamlens.streaming.sinks import publish_view, to_batch_folders
 
 
 def window_tag_counts(tags: DataFrame, ts: str = "received_at", length: str = "20 minutes",
@@ -23,6 +23,21 @@ def window_tag_counts(tags: DataFrame, ts: str = "received_at", length: str = "2
             .select(F.col("_w.start").alias("window_start"), "tag", "n"))
 
 
+def start_trending(tags: DataFrame, path: str, checkpoint: str, k: int = 10, **window_args):
+    """A writer ranking the top ``k`` tags of every window as it closes.
+
+    Streams cannot rank with window functions, so the counts run in append
+    mode (each closed window arrives once, complete) and each micro-batch is
+    ranked as a table and written to its own batch folder.
+    """
+    def rank(batch: DataFrame) -> DataFrame:
+        ranked = top_k_per_group(batch, ["window_start"], [F.col("n").desc(), F.col("tag").asc()], k)
+        return ranked.select("window_start", F.col("rank").cast("int"), "tag", "n")
+
+    return to_batch_folders(window_tag_counts(tags, **window_args), path, checkpoint,
+                            transform=rank)
+
+
 def start_live_view(tags: DataFrame, view: str, path: str, checkpoint: str, k: int = 10,
                     **window_args):
     """A writer keeping ``global_temp.<view>`` at the top ``k`` tags of the latest window."""

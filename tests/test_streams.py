@@ -258,3 +258,20 @@ def test_idle_state_stream_matches_table_form(spark):
     # the table form stops at its last hour; the stream goes on until eviction
     assert {e for e in streamed if e[0] <= last} == expected
     assert all(b <= last + dt.timedelta(hours=2) for b, _, _ in streamed)
+
+
+def test_trending_stream_ranks_each_closed_window(spark):
+    from streamlens.streaming.live_view import start_trending
+    src, work = scratch(), scratch()
+    arrow = pa.schema([("received_at", pa.timestamp("us", tz="UTC")), ("tag", pa.string())])
+    rows = [(0, "#b"), (30, "#a"), (40, "#b"), (650, "#c"), (660, "#a"), (5000, "#z")]
+    frame = pd.DataFrame([{"received_at": T0 + dt.timedelta(seconds=s), "tag": t} for s, t in rows])
+    write_files(src, [frame.iloc[:5], frame.iloc[5:]], arrow)
+    stream = (spark.readStream.schema("received_at timestamp, tag string")
+              .option("maxFilesPerTrigger", "1").parquet(src))
+    run_until_done(start_trending(stream, f"{work}/out", f"{work}/cp", k=1))
+    got = sorted((r["window_start"].replace(tzinfo=UTC), r["rank"], r["tag"], r["n"])
+                 for r in sinks.read_batches(spark, f"{work}/out").collect())
+    # 20-minute windows every 10 minutes closed by the watermark; ties go to the smaller tag
+    assert got == [(T0 - dt.timedelta(minutes=10), 1, "#b", 2), (T0, 1, "#a", 2),
+                   (T0 + dt.timedelta(minutes=10), 1, "#a", 1)]
