@@ -275,3 +275,31 @@ def test_trending_stream_ranks_each_closed_window(spark):
     # 20-minute windows every 10 minutes closed by the watermark; ties go to the smaller tag
     assert got == [(T0 - dt.timedelta(minutes=10), 1, "#b", 2), (T0, 1, "#a", 2),
                    (T0 + dt.timedelta(minutes=10), 1, "#a", 1)]
+
+
+LOG_ARROW = pa.schema([("log_file", pa.string()), ("line_no", pa.int32()),
+                       ("arrived_at", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
+
+
+def test_access_log_ingest_resumes_without_loss_or_copies(spark):
+    # made-up log lines for the test, one deliberately truncated
+    good = '10.0.0.{i} - - [02/Mar/2031:0{h}:00:00 +0000] "GET /x HTTP/1.1" 200 {i}'
+    files = [pd.DataFrame([{"log_file": f"l{k}", "line_no": i, "arrived_at": T0,
+                            "line": good.format(i=i, h=k) if i else "10.0.0.1 - - [02/Mar"}
+                           for i in range(3)]) for k in range(2)]
+    src, work = scratch(), scratch()
+    write_files(src, files[:1], LOG_ARROW)
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["access_log"]).parquet(src)
+        return run_until_done(access_logs.start_ingest(stream, f"{work}/p", f"{work}/r", f"{work}/cp"))
+
+    run()
+    path = os.path.join(src, "00001.parquet")
+    pq.write_table(pa.Table.from_pandas(files[1], schema=LOG_ARROW, preserve_index=False), path)
+    run()
+    run()
+    parsed = sorted((r["log_file"], r["line_no"]) for r in sinks.read_batches(spark, f"{work}/p").collect())
+    rejects = sorted((r["log_file"], r["line_no"]) for r in sinks.read_batches(spark, f"{work}/r").collect())
+    assert parsed == [("l0", 1), ("l0", 2), ("l1", 1), ("l1", 2)]
+    assert rejects == [("l0", 0), ("l1", 0)]
