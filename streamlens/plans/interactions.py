@@ -56,17 +56,26 @@ def ingest_batch(batch: DataFrame, valid_path: str, quarantine_path: str, batch_
         checked.unpersist()
 
 
-def run_interaction_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream stored interaction files, splitting valid rows from quarantined ones."""
+def ingest_stream(stream: DataFrame) -> DataFrame:
+    """Run the ingest over an interaction stream (Parquet or CSV files) until
+    the stored files are processed; return the valid rows written.
+
+    Valid rows go to ``<work>/valid``, the others to ``<work>/quarantine``;
+    the checkpoint makes a restart read each file once.
+    """
+    spark = stream.sparkSession
     work = new_work_dir(spark, "interaction_ingest")
     valid, quarantine = f"{work}/valid", f"{work}/quarantine"
-    writer = (stream_table(spark, folder, "interactions").writeStream
-              .option("checkpointLocation", f"{work}/checkpoint")
-              .foreachBatch(lambda df, bid: ingest_batch(df, valid, quarantine, bid)))
-    run_until_done(writer)
+    run_until_done(stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
+                   .foreachBatch(lambda df, bid: ingest_batch(df, valid, quarantine, bid)))
     return sinks.read_batches(spark, valid).select(*VALID_COLUMNS)
 
 
+def run_interaction_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream stored interaction files, splitting valid rows from quarantined ones."""
+    return ingest_stream(stream_table(spark, folder, "interactions"))
+
+
 def mentioned_users(df: DataFrame) -> DataFrame:
     """The mentioned user of every mention (code exactly ``MT``)."""
     return df.where(F.col("interaction") == "MT").select("user_b")

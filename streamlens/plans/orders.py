@@ -84,17 +84,22 @@ def upsert_batch(batch: DataFrame, table_path: str, quarantine_path: str, batch_
         checked.unpersist()
 
 
-def run_order_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream orders, quarantine bad rows and upsert the rest by order id."""
+def upsert_stream(stream: DataFrame) -> DataFrame:
+    """Run the validate-quarantine-upsert job over an order stream (Parquet or
+    CSV files) until the stored files are processed; return the orders table."""
+    spark = stream.sparkSession
     work = new_work_dir(spark, "order_ingest")
     table, quarantine = f"{work}/orders", f"{work}/quarantine"
-    writer = (stream_table(spark, folder, "trade_orders").writeStream
-              .option("checkpointLocation", f"{work}/checkpoint")
-              .foreachBatch(lambda df, bid: upsert_batch(df, table, quarantine, bid)))
-    run_until_done(writer)
+    run_until_done(stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
+                   .foreachBatch(lambda df, bid: upsert_batch(df, table, quarantine, bid)))
     return sinks.read_batches(spark, table, TABLE_SCHEMA).select(*TABLE_COLUMNS)
 
 
+def run_order_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream orders, quarantine bad rows and upsert the rest by order id."""
+    return upsert_stream(stream_table(spark, folder, "trade_orders"))
+
+
 def order_ingest(orders: DataFrame) -> DataFrame:
     """The orders table over a static input: one row per valid order id."""
     return (validated(orders).where("valid")
@@ -125,15 +130,20 @@ def buy_sell_counts(orders: DataFrame) -> DataFrame:
     return orders.groupBy("side").agg(F.count(F.lit(1)).alias("n"))
 
 
-def run_buy_sell_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Side counts as a complete-mode stream over the order feed."""
+def side_counts_stream(stream: DataFrame) -> DataFrame:
+    """Side counts of an order stream in complete output mode; return the final counts."""
+    spark = stream.sparkSession
     work = new_work_dir(spark, "buy_sell_counts")
-    counts = buy_sell_counts(stream_table(spark, folder, "trade_orders"))
-    run_until_done(sinks.to_batch_folders(counts, f"{work}/snapshots", f"{work}/checkpoint",
-                                          output_mode="complete"))
+    run_until_done(sinks.to_batch_folders(buy_sell_counts(stream), f"{work}/snapshots",
+                                          f"{work}/checkpoint", output_mode="complete"))
     return sinks.read_latest_batch(spark, f"{work}/snapshots")
 
 
+def run_buy_sell_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Side counts as a complete-mode stream over the order feed."""
+    return side_counts_stream(stream_table(spark, folder, "trade_orders"))
+
+
 def order_sides_cogroup(orders: DataFrame) -> DataFrame:
     """Per UTC day and customer, sorted buy and sell order ids side by side."""
     sided = (timed(orders).where(F.col("side").isin(*SIDES))
