@@ -74,7 +74,7 @@ def start_ingest(lines: DataFrame, parsed_path: str, rejects_path: str, checkpoi
             .foreachBatch(lambda df, bid: ingest_batch(df, parsed_path, rejects_path, bid)))
 
 
-def run_ingest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def ingest_to_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Stream the stored access log into parsed and rejects tables; read both back."""
     work = new_work_dir(spark, "access_log_ingest")
     parsed_path, rejects_path = f"{work}/parsed", f"{work}/rejects"
@@ -87,12 +87,12 @@ def run_ingest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def run_access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed rows of the access log, written by the streaming ingest."""
-    return run_ingest(spark, folder)[0]
+    return ingest_to_tables(spark, folder)[0]
 
 
 def run_access_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that did not parse, written next to the parsed table by the ingest."""
-    return run_ingest(spark, folder)[1]
+    return ingest_to_tables(spark, folder)[1]
 
 
 def access_log_rejects(lines: DataFrame) -> DataFrame:

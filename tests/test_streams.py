@@ -133,7 +133,7 @@ def test_retried_batch_replaces_its_rows(spark):
 
 def test_ingest_laws_on_odd_tables(spark):
     path = folder("odd")
-    parsed, rejects = access_logs.run_ingest(spark, path)
+    parsed, rejects = access_logs.ingest_to_tables(spark, path)
     assert parsed.count() + rejects.count() == read_table(spark, path, "access_log").count()
     valid = interactions.run_interaction_ingest(spark, path)
     raw = read_table(spark, path, "interactions")
