@@ -86,10 +86,14 @@ def to_console(stream: DataFrame, num_rows: int = 20, truncate: bool = False,
 def write_text_per_group(df: DataFrame, path: str, group_col: str, line: F.Column) -> None:
     """Write ``line`` as text, one output folder per value of ``group_col``.
 
-    Rows are first hash-partitioned by the group, so every folder is written
-    by one task as one file and the groups are written in parallel.
+    Rows are first hash-partitioned by the group into as many partitions as
+    the cluster runs tasks at once, so every folder is written by one task as
+    one file and the folders are written in parallel.  The partition count is
+    explicit because adaptive execution would otherwise merge a small result
+    into one partition and write every folder from a single task.
     """
-    (df.select(F.col(group_col), line.alias("value")).repartition(group_col)
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    (df.select(F.col(group_col), line.alias("value")).repartition(tasks, group_col)
      .write.mode("overwrite").partitionBy(group_col).text(path))
 
 
