@@ -91,9 +91,14 @@ def declare_external_table(spark: SparkSession, name: str, location: str,
                            fmt: str = "parquet") -> DataFrame:
     """Declare a catalog table over existing files and return it.
 
-    The table owns no data: dropping it leaves the files in place.
+    The table owns no data: dropping it leaves the files in place.  An
+    existing external table of that name is replaced; a table that owns its
+    data is never dropped, and its name is refused.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} exists and owns its data; choose another name")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{location}'")
     return spark.table(name)
 

@@ -92,3 +92,14 @@ def test_published_view_is_replaced(spark, tmp_path):
     sinks.publish_view(first, str(tmp_path / "v1"), "test_view")
     sinks.publish_view(spark.createDataFrame([(2,), (3,)], "x int"), str(tmp_path / "v2"), "test_view")
     assert sorted(r["x"] for r in spark.table("global_temp.test_view").collect()) == [2, 3]
+
+
+def test_external_table_never_replaces_a_table_owning_data(spark):
+    import pytest
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("owned_test_table")
+    try:
+        with pytest.raises(ValueError):
+            declare_external_table(spark, "owned_test_table", "/nonexistent")
+        assert spark.table("owned_test_table").count() == 1
+    finally:
+        spark.sql("DROP TABLE owned_test_table")
