@@ -16,17 +16,29 @@ row per call across the JVM boundary):
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from streamlens.session import ship_package
 
 
+def _plain(value, integral: bool):
+    """A pandas cell as the Python value a user function expects.
+
+    Arrow gives pandas integer columns holding nulls as floats with NaN;
+    those become ``int`` and ``None`` again.
+    """
+    if value is None or value is pd.NA or (isinstance(value, float) and math.isnan(value)):
+        return None
+    return int(value) if integral else value
+
+
 def map_column(df: DataFrame, fn: Callable, input_col: str, output_col: str,
                return_type: DataType | str, vectorized: bool = False) -> DataFrame:
     """Add ``output_col = fn(input_col)``.
@@ -38,9 +50,10 @@ def map_column(df: DataFrame, fn: Callable, input_col: str, output_col: str,
     if vectorized:
         udf = F.pandas_udf(fn, return_type)
     else:
+        integral = isinstance(df.schema[input_col].dataType, IntegralType)
+
         def per_batch(values: pd.Series) -> pd.Series:
-            return values.map(lambda v: fn(None if v is None or v is pd.NA else v),
-                              na_action=None)
+            return values.astype(object).map(lambda v: fn(_plain(v, integral)))
         udf = F.pandas_udf(per_batch, return_type)
     return df.withColumn(output_col, udf(F.col(input_col)))
 
@@ -55,10 +68,13 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]],
                   schema: StructType | str) -> DataFrame:
     """Replace each row by the rows ``fn(row)`` yields (row and results as dicts)."""
     ship_package(df.sparkSession)
+    integral = {f.name for f in df.schema.fields if isinstance(f.dataType, IntegralType)}
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [produced for row in batch.to_dict("records") for produced in fn(row)]
+            rows = ({k: _plain(v, k in integral) for k, v in row.items()}
+                    for row in batch.astype(object).to_dict("records"))
+            out = [produced for row in rows for produced in fn(row)]
             if out:
                 yield pd.DataFrame.from_records(out)
 
@@ -74,11 +90,16 @@ def fold_by_key(df: DataFrame, key: str, value: str, fn: Callable, value_type: s
     ship_package(df.sparkSession)
     out_col = output_col or value
     schema = f"{key} {df.schema[key].dataType.simpleString()}, {out_col} {value_type}"
+    # Arrow hands an integer column holding nulls to pandas as floats; once the
+    # nulls are dropped the values go back to integers before ``fn`` sees them.
+    integral = isinstance(df.schema[value].dataType, IntegralType)
 
     def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
         for batch in batches:
             batch = batch.dropna(subset=[value])
+            if integral:
+                batch = batch.astype({value: "int64"})
             for k, group in batch.groupby(key, dropna=False, sort=False):
                 folded = reduce(fn, group[value].tolist())
                 acc[k] = fn(acc[k], folded) if k in acc else folded

@@ -54,3 +54,31 @@ def test_fixed_values_join_every_hour_with_rows(spark):
     assert got == [(0, 1), (0, 2), (0, 3), (0, 7), (0, 8), (0, 9), (2, 4), (2, 7), (2, 8), (2, 9)]
     assert [int(r["total"]) for r in numbers.sum_of_squares(
         lines.withColumn("arrived_at", F.lit(T0))).collect()] == [30]
+
+
+def test_distinct_counts_exact_by_default_and_sketched_on_request(spark):
+    from streamlens.operators.sketches import distinct_per_window
+    rows = [(T0 + dt.timedelta(seconds=i % 3000), i % 20000) for i in range(60000)] + [(None, 1), (T0, None)]
+    df = spark.createDataFrame(rows, "ts timestamp, k long")
+    exact = distinct_per_window(df, "ts", 3600, "k", "w", "n").first()["n"]
+    assert exact == 20000
+    sketched = distinct_per_window(df, "ts", 3600, "k", "w", "n", rsd=0.02).first()["n"]
+    assert abs(sketched - 20000) <= 0.1 * 20000
+
+
+def test_fold_by_key_with_a_hot_key_over_many_partitions(spark):
+    import math
+    from streamlens.operators.udfs import fold_by_key
+    rows = [("hot", 6 * (i % 50 + 1)) for i in range(30000)] + [("cold", 10), ("cold", 15), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, x long").repartition(16)
+    got = {r["k"]: r["g"] for r in fold_by_key(df, "k", "x", math.gcd, "bigint", "g").collect()}
+    assert got == {"hot": 6, "cold": 5}
+
+
+def test_user_functions_see_integers_and_none(spark):
+    from streamlens.operators.udfs import flat_map_rows, map_column
+    df = spark.createDataFrame([(1, 5), (2, None)], "id long, x long")
+    mapped = map_column(df, lambda v: "none" if v is None else type(v).__name__, "x", "t", "string")
+    assert sorted((r["id"], r["t"]) for r in mapped.collect()) == [(1, "int"), (2, "none")]
+    rows = flat_map_rows(df, lambda r: [{"id": r["id"], "t": repr(r["x"])}], "id long, t string")
+    assert sorted((r["id"], r["t"]) for r in rows.collect()) == [(1, "5"), (2, "None")]
