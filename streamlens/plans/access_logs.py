@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.logs import (
     ACCESS_LOG_PATTERN,
+    parse_access_log,
     parsed_requests,
     rejected_lines,
     render_access_log,
@@ -54,13 +55,18 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingestion ---------------------------------------------------------------
 
 def ingest_batch(batch: DataFrame, parsed_path: str, rejects_path: str, batch_id: int) -> None:
-    """Split one micro-batch of raw lines into parsed rows and rejects."""
-    lines = batch.persist()
+    """Split one micro-batch of raw lines into parsed rows and rejects.
+
+    The flagged parse is cached once, so the shape test, split and time parse
+    run once per line; both writes then filter the cached rows.
+    """
+    checked = parse_access_log(batch).persist()
     try:
-        sinks.write_batch(parsed_requests(lines).select(*INGEST_COLUMNS), parsed_path, batch_id)
-        sinks.write_batch(rejected_lines(lines).select(*REJECT_COLUMNS), rejects_path, batch_id)
+        sinks.write_batch(checked.where("parsed").select(*INGEST_COLUMNS), parsed_path, batch_id)
+        sinks.write_batch(checked.where(~F.col("parsed")).select(*REJECT_COLUMNS),
+                          rejects_path, batch_id)
     finally:
-        lines.unpersist()
+        checked.unpersist()
 
 
 def start_ingest(lines: DataFrame, parsed_path: str, rejects_path: str, checkpoint: str):
