@@ -33,7 +33,9 @@ def folder(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=4,
-                            extra_conf={"spark.driver.memory": "4g"})
+                            extra_conf={"spark.driver.memory": "4g",
+                                        "spark.sql.warehouse.dir":
+                                            tempfile.mkdtemp(prefix="streamlens-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamlens-test-"))
