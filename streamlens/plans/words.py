@@ -102,6 +102,8 @@ def restartable_word_count(spark: SparkSession, source_folder: str, work: str,
 
     history, checkpoint = f"{work}/history", f"{work}/checkpoint"
     first = start_running_word_count(source(first_run_files), history, checkpoint)
+    # The first micro-batch starts at once; the long interval keeps a second
+    # one from starting before the query is stopped.
     query = first.trigger(processingTime="1 hour").start()
     try:
         while query.exception() is None and not any(
