@@ -107,3 +107,55 @@ def idle_state_stream(rows: DataFrame, key: str = "user_a", ts: str = "ts",
     return events.groupBy("user_id").applyInPandasWithState(
         make_idle_state_updater(seconds_of(bucket), idle_buckets), OUTPUT_SCHEMA, STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
+
+
+WINDOW_COUNT_SCHEMA = "window_start_ms bigint, interaction string, n bigint"
+
+
+def make_window_counter(window_ms: int):
+    def update(key: tuple, batches: Iterator[pd.DataFrame],
+               state: GroupState) -> Iterator[pd.DataFrame]:
+        start_ms, code = int(key[0]), key[1]
+        end_ms = start_ms + window_ms
+        if state.hasTimedOut:
+            (n,) = state.get
+            state.remove()
+            yield pd.DataFrame({"window_start_ms": [start_ms], "interaction": [code], "n": [n]})
+            return
+        rows = sum(len(batch) for batch in batches)
+        # A row is late when its window ends at or before this batch's watermark.
+        if end_ms <= state.getCurrentWatermarkMs():
+            return
+        n = int(state.get[0] if state.exists else 0) + int(rows)
+        state.update((n,))
+        state.setTimeoutTimestamp(int(end_ms))
+
+    return update
+
+
+def late_dropping_window_counts(rows: DataFrame, ts: str = "ts", key: str = "interaction",
+                                window: int | str = 600, delay: str = "5 minutes") -> DataFrame:
+    """Rows per tumbling window and key, dropping rows whose window ends at or
+    before the micro-batch's watermark; each window is emitted once, when the
+    watermark passes its end (append mode)."""
+    ship_package(rows.sparkSession)
+    window_ms = seconds_of(window) * 1000
+    # Spark itself drops input rows whose watermarked time is at or before the
+    # previous batch's watermark, which would drop rows the rule keeps.  The
+    # watermark is therefore declared on ``ts + window`` with ``delay + window``:
+    # its value stays max(ts) - delay, and Spark's own filter then only drops
+    # rows whose window ended before that older watermark, which the rule
+    # drops anyway.
+    delay_s = seconds_of(delay)
+    window_s = window_ms // 1000
+    events = (rows.where(F.col(ts).isNotNull())
+              .select((F.col(ts) + F.make_dt_interval(secs=F.lit(window_s))).alias("_wm_ts"),
+                      F.col(key).alias("interaction"),
+                      (F.floor(F.unix_millis(ts) / window_ms) * window_ms).cast("bigint")
+                      .alias("window_start_ms"))
+              .withWatermark("_wm_ts", f"{delay_s + window_s} seconds"))
+    counts = events.groupBy("window_start_ms", "interaction").applyInPandasWithState(
+        make_window_counter(window_ms), WINDOW_COUNT_SCHEMA, "n bigint", "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return counts.select(F.timestamp_millis("window_start_ms").alias("window_start"),
+                         "interaction", "n")

@@ -303,3 +303,29 @@ def test_access_log_ingest_resumes_without_loss_or_copies(spark):
     rejects = sorted((r["log_file"], r["line_no"]) for r in sinks.read_batches(spark, f"{work}/r").collect())
     assert parsed == [("l0", 1), ("l0", 2), ("l1", 1), ("l1", 2)]
     assert rejects == [("l0", 0), ("l1", 0)]
+
+
+def test_late_dropping_stream_follows_the_batch_watermark_rule(spark):
+    from streamlens.streaming.state import late_dropping_window_counts
+    hours = [T0 + dt.timedelta(hours=h) for h in range(6)]
+    files = [interaction_frame([(100, "RT"), (700, "MT")], "f0", hours[0]),
+             interaction_frame([(4000, "RT"), (650, "RT")], "f1", hours[1]),
+             interaction_frame([(1300, "RT"), (3500, "RE")], "f2", hours[2]),
+             interaction_frame([(5000, "MT"), (3610, "MT"), (100, "RE")], "f3", hours[3]),
+             interaction_frame([(90000, "RT")], "f4", hours[4]),
+             interaction_frame([(180000, "RT")], "f5", hours[5])]
+    files[2].loc[0, "interaction"] = None
+    src, work = scratch(), scratch()
+    write_files(src, files, INTERACTION_ARROW)
+    stream = (spark.readStream.schema(SCHEMAS["interactions"]).option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    run_until_done(sinks.to_batch_folders(late_dropping_window_counts(stream),
+                                          f"{work}/out", f"{work}/cp"))
+    streamed = {(r["window_start"], r["interaction"], r["n"])
+                for r in sinks.read_batches(spark, f"{work}/out").collect()}
+    table = spark.read.schema(SCHEMAS["interactions"]).parquet(src)
+    expected = {(r["window_start"], r["interaction"], r["n"])
+                for r in interactions.late_interaction_counts_append(table).collect()}
+    # only the window of the last row is still open when the input ends
+    last = max(w for w, _, _ in expected)
+    assert streamed == {e for e in expected if e[0] != last}
