@@ -16,13 +16,13 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import connected_components
+from streamlens.llm.shards import link_shards
 from streamlens.session import materialize, ship_package
 
 SHINGLE_WORDS = 3
@@ -100,48 +100,8 @@ def fingerprint_links(marks: DataFrame, max_bits: int = MAX_BITS, tree_size: int
     signed = [m - (1 << 64) if m >> 63 else m for m in pairs]
     rows = marks.select("fingerprint").distinct().select("fingerprint", F.posexplode(F.array(
         *[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("mask", "shard"))
-    sizes = rows.groupBy("mask", "shard").agg(F.count("*").alias("n")).filter("n > 1")
-    trees = F.ceil(F.col("n") / tree_size).cast("int")
-    rows = rows.join(sizes, ["mask", "shard"]).select(
-        "mask", "shard", "fingerprint", F.pmod(F.xxhash64("fingerprint"), trees).cast("int").alias("own"),
-        F.explode(F.sequence(F.lit(0), trees - 1)).alias("tree"))
-
-    def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[np.ndarray] = []  # the last shard's rows, which the next frame may continue
-
-        def links_of(table: np.ndarray) -> pd.DataFrame:
-            cuts = np.flatnonzero((table[1:, :3] != table[:-1, :3]).any(axis=1)) + 1
-            found = []
-            for part in np.split(table, cuts):
-                points = part[:, 3]
-                if len(part) == 2:
-                    if np.bitwise_count(points[0] ^ points[1]) <= max_bits:
-                        found.append(points.reshape(1, 2))
-                elif (inner := part[:, 4] == part[:, 2]).any():
-                    group = tree_groups(points.view(np.uint64), inner, max_bits)
-                    moved = np.flatnonzero(group != np.arange(len(part)))
-                    found.append(np.stack([points[moved], points[group[moved]]], axis=1))
-            return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
-
-        for frame in frames:
-            table = frame.to_numpy(np.int64)
-            if not len(table):
-                continue
-            start = np.flatnonzero((table[:, :3] == table[-1, :3]).all(axis=1))[0]
-            if start:
-                yield links_of(np.concatenate([*held, table[:start]]))
-                held = [table[start:]]
-            elif held and (held[-1][-1, :3] != table[0, :3]).any():
-                yield links_of(np.concatenate(held))
-                held = [table]
-            else:
-                held.append(table)
-        if held:
-            yield links_of(np.concatenate(held))
-
-    key = ["mask", "shard", "tree"]
-    return rows.select(*key, "fingerprint", "own").repartition(*key).sortWithinPartitions(
-        *key, "fingerprint").mapInPandas(link, "a bigint, b bigint")
+    return link_shards(rows, ["mask", "shard"], "fingerprint", lambda part: tree_groups(
+        part["fingerprint"].astype(np.int64).view(np.uint64), part["inner"], max_bits), tree_size)
 
 
 def group_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
