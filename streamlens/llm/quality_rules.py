@@ -162,7 +162,10 @@ def judge_documents(docs: DataFrame, text: str = "text", *,
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows that pass every quality rule, with their own columns."""
-    return judge_documents(docs, text).filter("quality.kept").select("row.*")
+    # A condition that Spark may evaluate only once per row: else the optimizer copies every
+    # measure into the filter, again and again, and takes minutes to plan it.
+    once = F.monotonically_increasing_id() >= 0
+    return judge_documents(docs, text).withColumn("kept", F.col("quality.kept") & once).filter("kept").select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
