@@ -63,20 +63,20 @@ def _word_distance(counts: Column, n_words: Column, reference: dict[str, float])
     shares = F.create_map(*[F.lit(x) for pair in reference.items() for x in pair])
     total = sum(reference.values())
     zero = F.struct(F.lit(0.0).alias("p"), F.lit(0.0).alias("q"), F.lit(0.0).alias("bits"))
+    # Each word's two shares are looked up once here, as ``add`` needs them several times.
+    known = F.filter(F.transform(counts, lambda word: F.struct(
+        (word["n"] / n_words).alias("p"), F.try_element_at(shares, word["word"]).alias("q"))),
+        lambda x: x["q"].isNotNull())
 
-    def add(acc: Column, word: Column) -> Column:
-        p = word["n"] / n_words
-        q = F.coalesce(F.try_element_at(shares, word["word"]), F.lit(0.0))
-        known = q > 0
-        return F.struct((acc["p"] + F.when(known, p).otherwise(0.0)).alias("p"),
-                        (acc["q"] + q).alias("q"),
-                        (acc["bits"] + F.when(known, _divergence(p, q)).otherwise(0.0)).alias("bits"))
+    def add(acc: Column, x: Column) -> Column:
+        return F.struct((acc["p"] + x["p"]).alias("p"), (acc["q"] + x["q"]).alias("q"),
+                        (acc["bits"] + _divergence(x["p"], x["q"])).alias("bits"))
 
     def finish(acc: Column) -> Column:
         unseen = (F.lit(total) - acc["q"]) / 2
         return acc["bits"] + unseen + _divergence(1 - acc["p"], F.lit(1 - total))
 
-    return _distance(F.aggregate(counts, zero, add, finish))
+    return _distance(F.aggregate(known, zero, add, finish))
 
 
 def _measures(rows: DataFrame, text: str) -> DataFrame:
@@ -87,19 +87,26 @@ def _measures(rows: DataFrame, text: str) -> DataFrame:
     lines = F.filter(F.split(t, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     rows = rows.withColumns({"_q_words": words, "_q_lines": lines})
     w = F.col("_q_words")
-    windows = F.transform(w, lambda x, i: F.struct(
-        F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i")))
+    windows = F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
     listed = sorted({x for words in COMMON_WORDS.values() for x in words})
     rows = rows.withColumns({
         "_q_n": F.size(w).cast("long"),
-        "_q_chars": F.length(F.array_join(w, "")).cast("long"),
+        # With single spaces alone, the words are the rest of the text.
+        "_q_chars": F.when(F.rlike(t, F.lit(r"[\x20\x09-\x0D]{2}")) | (F.size(w) == 0), F.length(F.array_join(w, "")))
+                     .otherwise(F.length(F.btrim(t, F.lit(SPACES))) - F.size(w) + 1).cast("long"),
+        "_q_length": F.length(t),
+        # Columns of their own, as an expression inside a condition is evaluated at each mention.
+        **{f"_q_c_{name}": F.regexp_count(t, F.lit(pattern)) for name, (pattern, _) in CHARACTER_CLASSES.items()},
         "_q_symbols": F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long"),
         "_q_dup_lines": (F.size("_q_lines") - F.size(F.array_distinct("_q_lines"))).cast("long"),
-        # Equal windows stand side by side once sorted by hash, then by place.
-        "_q_windows": F.when(F.size(w) < 3, F.array().cast("array<struct<h:bigint,i:int>>"))
-                       .otherwise(F.sort_array(F.slice(windows, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))))),
+        "_q_hashes": F.slice(windows, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))),
         "_q_common": F.filter(w, lambda x: x.isin(listed)),
     })
+    h = F.col("_q_hashes")
+    # Most texts repeat no window.  In the others, equal windows stand side by side once sorted by hash, then place.
+    rows = rows.withColumn("_q_windows", F.when(
+        F.size(F.array_distinct(h)) == F.size(h), F.array().cast("array<struct<h:bigint,i:int>>")).otherwise(
+        F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))))
     s, m = F.col("_q_windows"), F.col("_q_common")
     repeated = F.filter(s, lambda x, k: (x["h"] == F.get(s, k + 1)["h"])
                         | ((k > 0) & (x["h"] == F.get(s, F.greatest(k - 1, F.lit(0)))["h"])))
@@ -116,11 +123,10 @@ def _measures(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("_q_repeat_words", covered.cast("long"))
 
 
-def _class_distance(text: Column, n_chars: Column) -> Column:
-    size = F.length(text)
-    counts = {name: F.regexp_count(text, F.lit(pattern)) for name, (pattern, _) in CHARACTER_CLASSES.items()}
-    shares = [(counts[name] / size, share) for name, (_, share) in CHARACTER_CLASSES.items()]
-    shares.append(((size - n_chars) / size, SPACE_SHARE))
+def _class_distance(n_text: Column, n_chars: Column) -> Column:
+    """Distance of a text's character classes, from the ``_q_c_*`` counts."""
+    shares = [(F.col(f"_q_c_{name}") / n_text, share) for name, (_, share) in CHARACTER_CLASSES.items()]
+    shares.append(((n_text - n_chars) / n_text, SPACE_SHARE))
     rest = F.greatest(1 - sum((p for p, _ in shares), F.lit(0.0)), F.lit(0.0))
     shares.append((rest, 1 - sum(q for _, q in shares)))
     return _distance(sum((_divergence(p, F.lit(q)) for p, q in shares), F.lit(0.0)))
@@ -148,7 +154,7 @@ def judge_documents(docs: DataFrame, text: str = "text", *,
     nearest = F.least(*[_word_distance(F.col("_q_counts"), n, ref) for ref in COMMON_WORDS.values()])
     rows = rows.withColumns({
         "_q_failed": (n < 50) | (100 * F.col("_q_repeat_words") > 50 * n),
-        "_q_class": F.when(n >= min_class_words, _class_distance(F.col("_q_text"), F.col("_q_chars"))),
+        "_q_class": F.when(n >= min_class_words, _class_distance(F.col("_q_length"), F.col("_q_chars"))),
         "_q_word": F.when(n >= min_common_words, nearest),
     })
     strange = (F.coalesce(F.col("_q_class"), F.lit(0.0)) > max_class_distance) | (
