@@ -23,7 +23,7 @@ ACCESS_LOG_PATTERN = (
     "^([^ ]+) ([^ ]+) ([^ ]+) "
     "\\[(\\d{1,2}/(?:" + MONTHS + ")/\\d{4}:\\d{1,2}:\\d{2}:\\d{2}) ([+-]\\d{4})\\] "
     '"([^ ]+) ([^ ]+) ([^ ]+)" '
-    "(\\d{3}) (\\d+|-)$"
+    "(\\d{3}) (\\d+|-)\\z"
 )
 
 # Datetime pattern of the bracketed time, zone included.

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.messages import json_object, json_string
 from streamlens.functions.text import as_column
 
-# Schema of the JSON user-action records.
-ACTION_SCHEMA = "user bigint, action string, at bigint"
-
 
 def decode_utf8(col: Column | str) -> Column:
     """The whole binary value as text, or null if null or not valid UTF-8."""
@@ -25,8 +23,7 @@ def decoded_records(df: DataFrame, value_col: str = "value") -> DataFrame:
 
 def parse_actions(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``action`` from JSON action records; null when absent or malformed."""
-    parsed = F.from_json(F.col(line_col), ACTION_SCHEMA, {"mode": "PERMISSIVE"})
-    return df.withColumn("action", parsed["action"])
+    return df.withColumn("action", json_string(json_object(line_col, "action")["action"]))
 
 
 def encode_json(*cols: Column | str) -> Column:

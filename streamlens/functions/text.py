@@ -67,3 +67,12 @@ def hashtags(col: Column | str) -> Column:
     """
     tokens = F.transform(split_single_space(col), lambda t: F.lower(t))
     return F.filter(tokens, lambda t: t.startswith("#"))
+
+
+def simple_lower(col: Column | str) -> Column:
+    """Lower case character by character (Unicode simple mapping).
+
+    Full lower-casing turns a final capital sigma into another letter than
+    elsewhere, and a dotted capital I into two characters.
+    """
+    return F.lower(F.translate(as_column(col), "\u03a3\u0130", "\u03c3i"))

@@ -31,8 +31,8 @@ from streamlens.session import ship_package
 def _plain(value, integral: bool):
     """A pandas cell as the Python value a user function expects.
 
-    Arrow gives pandas integer columns holding nulls as floats with NaN;
-    those become ``int`` and ``None`` again.
+    Pandas would turn an integer column with nulls into floats, which hold only
+    53 bits, so integers travel as text and become ``int`` again here.
     """
     if value is None or value is pd.NA or (isinstance(value, float) and math.isnan(value)):
         return None
@@ -53,8 +53,10 @@ def map_column(df: DataFrame, fn: Callable, input_col: str, output_col: str,
         integral = isinstance(df.schema[input_col].dataType, IntegralType)
 
         def per_batch(values: pd.Series) -> pd.Series:
-            return values.astype(object).map(lambda v: fn(_plain(v, integral)))
+            return pd.Series([fn(_plain(v, integral)) for v in values.astype(object)], dtype=object)
         udf = F.pandas_udf(per_batch, return_type)
+        if integral:
+            return df.withColumn(output_col, udf(F.col(input_col).cast("string")))
     return df.withColumn(output_col, udf(F.col(input_col)))
 
 
@@ -76,9 +78,10 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]],
                     for row in batch.astype(object).to_dict("records"))
             out = [produced for row in rows for produced in fn(row)]
             if out:
-                yield pd.DataFrame.from_records(out)
+                yield pd.DataFrame({k: pd.Series([r.get(k) for r in out], dtype=object) for k in out[0]})
 
-    return df.mapInPandas(per_batch, schema)
+    return df.select(*[F.col(c).cast("string").alias(c) if c in integral else F.col(c)
+                       for c in df.columns]).mapInPandas(per_batch, schema)
 
 
 def fold_by_key(df: DataFrame, key: str, value: str, fn: Callable, value_type: str,
@@ -90,21 +93,24 @@ def fold_by_key(df: DataFrame, key: str, value: str, fn: Callable, value_type: s
     ship_package(df.sparkSession)
     out_col = output_col or value
     schema = f"{key} {df.schema[key].dataType.simpleString()}, {out_col} {value_type}"
-    # Arrow hands an integer column holding nulls to pandas as floats; once the
-    # nulls are dropped the values go back to integers before ``fn`` sees them.
-    integral = isinstance(df.schema[value].dataType, IntegralType)
+    # Pandas would turn integers beside nulls into floats: null values are left out
+    # before, and integer keys travel as text.
+    key_type = df.schema[key].dataType
+    df = df.where(F.col(value).isNotNull())
+    if isinstance(key_type, IntegralType):
+        text_keys = df.withColumn(key, F.col(key).cast("string"))
+        folded = fold_by_key(text_keys, key, value, fn, value_type, output_col)
+        return folded.withColumn(key, F.col(key).cast(key_type))
 
     def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
         for batch in batches:
             batch = batch.dropna(subset=[value])
-            if integral:
-                batch = batch.astype({value: "int64"})
             for k, group in batch.groupby(key, dropna=False, sort=False):
                 folded = reduce(fn, group[value].tolist())
                 acc[k] = fn(acc[k], folded) if k in acc else folded
         if acc:
-            yield pd.DataFrame({key: list(acc.keys()), value: list(acc.values())})
+            yield pd.DataFrame({key: list(acc.keys()), value: list(acc.values())}, dtype=object)
 
     partial = df.select(key, F.col(value).alias(value)).mapInPandas(
         fold_partition, f"{key} {df.schema[key].dataType.simpleString()}, "

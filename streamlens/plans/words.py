@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import (
     clean_keyword,
     replace_separators,
+    simple_lower,
     split_ascii_whitespace,
     split_single_space,
     split_unicode_whitespace,
@@ -192,7 +193,7 @@ def word_ranking(lines: DataFrame) -> DataFrame:
     sizes of the earlier blocks, so no single task sorts the whole vocabulary.
     """
     tokens = lines.select(F.explode(split_ascii_whitespace(
-        F.lower(replace_separators("value")))).alias("word"))
+        simple_lower(replace_separators("value")))).alias("word"))
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     keyed = counts.withColumn("_neg_n", -F.col("n")).withColumn("_prefix", F.substring("word", 1, 2))
     ranked = ordered_running_total(keyed, ["word"], None, ["_neg_n", "_prefix"],

@@ -21,14 +21,15 @@ def kafka_options(servers: str, topics: Sequence[str] | str, starting_offsets: s
     """Options subscribing to ``topics`` from the latest offsets on first start.
 
     After a restart the checkpointed offsets take precedence over
-    ``starting_offsets``, so nothing is skipped or read twice.
+    ``starting_offsets``, so nothing is skipped or read twice.  A query fails
+    when offsets it has not read have expired; pass ``failOnDataLoss`` in
+    ``extra`` to skip them instead.
     """
     topic_list = [topics] if isinstance(topics, str) else list(topics)
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topic_list),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)

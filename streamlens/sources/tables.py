@@ -65,7 +65,8 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # A glob path matches the table whether it is one file or a folder of part files.
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark import TaskContext
@@ -57,6 +58,23 @@ class JsonLinesClientFactory:
         return JsonLinesClient(self.folder)
 
 
+def put_all_records(kinesis, stream: str, records: list[tuple[str, str]],
+                    attempts: int = 8, wait_s: float = 0.1) -> None:
+    """Put records, sending again those that the service refuses.
+
+    The service may refuse single records of an accepted request, for instance
+    beyond a shard's throughput.  Raises an error if some are refused each time.
+    """
+    entries = [{"Data": data.encode("utf-8"), "PartitionKey": key} for data, key in records]
+    for attempt in range(attempts):
+        answers = kinesis.put_records(StreamName=stream, Records=entries)["Records"]
+        entries = [e for e, answer in zip(entries, answers) if answer.get("ErrorCode")]
+        if not entries:
+            return
+        time.sleep(wait_s * 2 ** attempt)
+    raise RuntimeError(f"{len(entries)} records were refused by stream {stream} {attempts} times")
+
+
 class KinesisClientFactory:
     """Factory of a client for a hosted data stream, built with ``boto3``.
 
@@ -73,8 +91,7 @@ class KinesisClientFactory:
 
         class _Client:
             def put_records(self, stream: str, records: list[tuple[str, str]]) -> None:
-                kinesis.put_records(StreamName=stream, Records=[
-                    {"Data": data.encode("utf-8"), "PartitionKey": key} for data, key in records])
+                put_all_records(kinesis, stream, records)
 
             def close(self) -> None:
                 pass

@@ -12,7 +12,6 @@ def test_kafka_options_subscribe_from_latest():
         "kafka.bootstrap.servers": "broker-1:9092,broker-2:9092",
         "subscribe": "text-lines,user-actions",
         "startingOffsets": "latest",
-        "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "1000",
         "kafka.fetch.max.bytes": "15728640",
     }
