@@ -111,16 +111,17 @@ def repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     empty result.
     """
     places = materialize(cut_paragraphs(docs, doc_id, text, min_words, shingle_words), "paragraphs")
-    distinct = places.groupBy("paragraph").agg(F.first("shingles").alias("shingles"), F.first("bands").alias("bands"))
-    rows = distinct.select("paragraph", "shingles", F.posexplode("bands").alias("band", "bucket"))
+    distinct = places.groupBy("paragraph").agg(F.first("bands").alias("bands"))
+    rows = distinct.select("paragraph", F.posexplode("bands").alias("band", "bucket"))
+    details = places.groupBy("paragraph").agg(F.first("shingles").alias("shingles"))
     links = link_shards(rows, ["band", "bucket"], "paragraph", lambda part: similar_groups(
-        [np.frombuffer(s, np.uint32) for s in part["shingles"]], part["inner"], similarity), BUCKET_SIZE)
+        [np.frombuffer(s, np.uint32) for s in part["shingles"]], part["inner"], similarity), BUCKET_SIZE, details)
     groups = connected_components(links).withColumnRenamed("node", "paragraph")
     spots = places.groupBy("paragraph").agg(F.min(F.struct("doc_id", "start")).alias("first"),
                                             F.max("doc_id").alias("last"))
     spots = spots.join(groups, "paragraph", "left").withColumn("group_id", F.coalesce("component", "paragraph"))
     shared = spots.groupBy("group_id").agg(F.min("first").alias("first"), F.max("last").alias("last")).filter(
-        "first.doc_id <> last")
+        ~F.col("first.doc_id").eqNullSafe(F.col("last")))
     named = spots.select("paragraph", "group_id").join(shared.select("group_id", "first"), "group_id")
     return places.join(named, "paragraph").select(
         "doc_id", "start", "end", "n_words", "group_id",

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 
 def link_shards(rows: DataFrame, keys: list[str], member: str, link: Callable[[dict[str, np.ndarray]], np.ndarray],
-                size: int) -> DataFrame:
+                size: int, details: DataFrame | None = None) -> DataFrame:
     """Links (a, b) between members of the rows that share ``keys``.
 
     Members are 64-bit integers, once per key.  Shards of one member are left out
     before any Python runs.  A shard of more than ``size`` members is cut into
     parts; every part is visited by all members of its shard, in tasks of their
-    own.  ``link`` gets the columns of one part and its visitors, with ``inner``
+    own.  Wide columns of a member belong into ``details``, one row per member, which
+    is joined only to members that met others.  ``link`` gets the columns of one part and its visitors, with ``inner``
     marking those that belong to the part, and returns for each row the index of
     the first row that it is joined to.  So a part gives at most one link per
     member, never all pairs.
@@ -27,6 +28,8 @@ def link_shards(rows: DataFrame, keys: list[str], member: str, link: Callable[[d
     rows = rows.join(sizes, keys).withColumns({
         "_own": F.pmod(F.xxhash64(member), parts).cast("int"),
         "_part": F.explode(F.sequence(F.lit(0), parts - 1))}).drop("_n")
+    if details is not None:
+        rows = rows.join(details, member)
     order = [*keys, "_part"]
 
     def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
