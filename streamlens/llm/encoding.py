@@ -13,7 +13,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000  # forgotten together beyond this number, to bound memory
+CACHED_WORDS = 1_200_000  # forgotten together beyond this number, to bound memory
 # White space next to a space: such runs are encoded as a whole.
 RUN = re.compile(r" \s*(?: |\Z)")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")

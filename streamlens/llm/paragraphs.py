@@ -26,6 +26,9 @@ SIMILARITY = 0.8
 MIN_WORDS = 40
 BANDS, ROWS = 12, 4  # 1 - (1 - 0.8 ** 4) ** 12 = 0.998
 BUCKET_SIZE = 20_000
+_RANDOM = np.random.default_rng(7)
+FACTORS = _RANDOM.integers(1, 1 << 63, BANDS * ROWS, np.uint64) | np.uint64(1)
+OFFSETS = _RANDOM.integers(0, 1 << 63, BANDS * ROWS, np.uint64)
 
 
 def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
@@ -37,10 +40,7 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
 
 def band_hashes(shingles: np.ndarray) -> list[int]:
     """One 64-bit hash per band of the MinHash signature."""
-    random = np.random.default_rng(7)
-    factors = random.integers(1, 1 << 63, BANDS * ROWS, np.uint64) | np.uint64(1)
-    offsets = random.integers(0, 1 << 63, BANDS * ROWS, np.uint64)
-    lowest = (shingles.astype(np.uint64)[:, None] * factors + offsets >> np.uint64(32)).min(axis=0)
+    lowest = (shingles.astype(np.uint64)[:, None] * FACTORS + OFFSETS >> np.uint64(32)).min(axis=0)
     return [xxhash.xxh64_intdigest(b.tobytes()) - (1 << 63) for b in lowest.reshape(BANDS, ROWS)]
 
 
