@@ -1,8 +1,10 @@
 """Token ids of whole texts, with each distinct word encoded once per Python worker.
 
-The tokenizers used here never join text across a single space that stands
-between two other characters, so a text can be encoded word by word.  Prose
-repeats its words, and looking them up is several times faster than encoding.
+A byte-pair vocabulary merges characters only inside the parts that its tokenizer
+cuts a text into: words, numbers, runs of signs and white space.  Prose repeats its
+parts, so their ids are remembered.  Texts in Latin letters are cut here, as the
+tokenizers' own way of cutting takes several times as long as the merges; texts with
+any other character are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -11,52 +13,61 @@ import os
 import re
 from array import array
 
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 1_200_000  # forgotten together beyond this number, to bound memory
-# White space next to a space: such runs are encoded as a whole.
-RUN = re.compile(r" \s*(?: |\Z)")
-SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+KNOWN_PARTS = 1_200_000  # forgotten together beyond this number, to bound memory
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+SIGNS = "‐-‧‰-⁞"  # besides the ASCII ones: dashes, quotation marks, dots
+OTHERS = re.compile(rf"[^\x00-\x7F{LETTERS}{SIGNS}]")
+SUFFIXES = "'s|'t|'re|'ve|'m|'ll|'d"
+NO_SIGN = rf"\t-\r {LETTERS}0-9"
+PARTS = re.compile(rf" ?[{LETTERS}]+| ?[0-9]+|{SUFFIXES}| ?[^{NO_SIGN}]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+PARTS_WITHOUT_SPACE = re.compile(rf"[{LETTERS}]+|[0-9]|{SUFFIXES}|[^{NO_SIGN}]+")
+
+
+class PartIds(dict):
+    """Ids of parts as bytes, encoded when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+        # Vocabularies spell every byte as a printable character.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {n: spell(chr(n))[0][0] for n in (*range(0x250), *range(0x2010, 0x205F))}
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = array("I", [t.id for t in self.tokenize(part.translate(self.spelling))]).tobytes()
+        return ids
 
 
 class WordEncoder:
     """Encodes texts into little-endian unsigned 32-bit ids, without special tokens.
 
     ``keeps_spaces`` is true for vocabularies whose tokens start with the space
-    before a word, and false for those that drop white space.
+    before a word, and false for those that drop white space and upper case.
     """
 
     def __init__(self, vocabulary: str, keeps_spaces: bool):
         # The vocabulary travels with the job, so executors need no file of their own.
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.space = " " if keeps_spaces else ""
-        self.first: dict[str, bytes] = {"": b""}
-        self.later: dict[str, bytes] = {} if keeps_spaces else self.first
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        words = [w for w in words if w not in known]
-        for i in range(0, len(words), 20_000):
-            part = words[i:i + 20_000]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast([before + w for w in part],
-                                                                   add_special_tokens=False)):
-                known[w] = array("I", e.ids).tobytes()
+        self.keeps_spaces = keeps_spaces
+        self.cut = (PARTS if keeps_spaces else PARTS_WITHOUT_SPACE).findall
+        self.known = PartIds(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, as bytes."""
-        if len(self.first) + len(self.later) > CACHED_WORDS:
-            self.first.clear()
-            self.later.clear()
-            self.first[""] = b""
-        split = [SINGLE_SPACE.split(t) if self.space and RUN.search(t) else t.split(" ") for t in texts]
-        if self.space:
-            self._learn(self.first, {words[0] for words in split}, "")
-            self._learn(self.later, {w for words in split for w in words[1:]}, self.space)
-            first, later = self.first, self.later
-            return [first[words[0]] + b"".join([later[w] for w in words[1:]]) for words in split]
-        known = self.first
-        self._learn(known, {w for words in split for w in words}, "")
-        return [b"".join([known[w] for w in words]) for words in split]
+        if len(self.known) > KNOWN_PARTS:
+            self.known.clear()
+        out = []
+        for text in texts:
+            plain = text if self.keeps_spaces else text.lower()
+            if OTHERS.search(plain):
+                ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+                out.append(array("I", ids).tobytes())
+            else:
+                out.append(b"".join(map(self.known.__getitem__, self.cut(plain))))
+        return out
 
 
 _ENCODERS: dict[tuple[int, bool], WordEncoder] = {}
