@@ -62,7 +62,7 @@ class WordEncoder:
         out = []
         for text in texts:
             plain = text if self.keeps_spaces else text.lower()
-            if OTHERS.search(plain):
+            if not plain.isascii() and OTHERS.search(plain):
                 ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
                 out.append(array("I", ids).tobytes())
             else:

@@ -95,7 +95,8 @@ def write_id_files(docs: DataFrame, path: str, vocabulary: str, *, doc_id: str =
     """Encode every text, end it with ``end_id`` and write the segments to ``path``.
 
     ``vocabulary`` is the JSON of a byte-level tokenizer.  Documents are written in
-    ascending order of their id, null ids first; repeated ids stay side by side.
+    ascending order of their id, null ids first; repeated ids stay side by side.  A
+    segment knows its part of the files and the number of ids before it in that part.
     Null and empty texts hold the end id alone, other columns are ignored and an
     empty table writes a table without rows.
     """
@@ -106,12 +107,13 @@ def write_id_files(docs: DataFrame, path: str, vocabulary: str, *, doc_id: str =
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = encoding.shared_encoder(shared.value, True), TaskContext.get().partitionId()
-        doc_ids, lengths, held, size, number = [], [], [], 0, 0
+        doc_ids, lengths, held, size, earlier = [], [], [], 0, 0
 
         def segment() -> pa.RecordBatch:
             data = pack_ids(np.frombuffer(b"".join(held), "<u4"), percentile)
             return pa.RecordBatch.from_pydict({
-                "part": pa.array([part], pa.int32()), "segment": pa.array([number], pa.int32()),
+                "part": pa.array([part], pa.int32()), "earlier": pa.array([earlier], pa.int64()),
+                "n_ids": pa.array([size], pa.int64()),
                 "doc_ids": pa.array([doc_ids], pa.list_(id_type)),
                 "lengths": pa.array([lengths], pa.list_(pa.int64())), "data": pa.array([data], pa.binary())})
 
@@ -125,13 +127,13 @@ def write_id_files(docs: DataFrame, path: str, vocabulary: str, *, doc_id: str =
                     size, at = size + lengths[-1], at + 1
                     if size >= SEGMENT_IDS:
                         yield segment()
-                        doc_ids, lengths, held, size, number = [], [], [], 0, number + 1
+                        doc_ids, lengths, held, size, earlier = [], [], [], 0, earlier + size
         if held:
             yield segment()
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        segments, f"part int, segment int, doc_ids array<{kind}>, lengths array<bigint>, data binary"
+        segments, f"part int, earlier bigint, n_ids bigint, doc_ids array<{kind}>, lengths array<bigint>, data binary"
     ).write.option("compression", "zstd").parquet(path)
 
 
@@ -153,15 +155,11 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
                     [doc_ids.values, pa.array(ends - lengths + before.as_py()), pa.array(lengths),
                      pa.array(crc, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # Ids before each segment: sums over the segment lengths alone, first by part.
-    sizes = table.select("part", "segment", F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("n"))
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
-    parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
-    inside = sizes.select("part", "segment", (F.sum("n").over(
-        Window.partitionBy("part").orderBy("segment")) - F.col("n")).alias("inside"))
-    starts = inside.join(parts, "part").select("part", "segment", (F.col("inside") + F.col("earlier")).alias("before"))
-    return table.join(starts, ["part", "segment"]).select(
-        "part", "before", "doc_ids", "lengths", "data").mapInArrow(
+    # One row per write task, so this table is small enough to broadcast at any size of the files.
+    sizes = table.groupBy("part").agg(F.max(F.col("earlier") + F.col("n_ids")).alias("n"))
+    parts = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    return table.join(F.broadcast(parts), "part").select(
+        "part", (F.col("before") + F.col("earlier")).alias("before"), "doc_ids", "lengths", "data").mapInArrow(
         documents, f"doc_id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
