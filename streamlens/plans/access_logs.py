@@ -20,11 +20,7 @@ from streamlens.functions.logs import (
 from streamlens.operators.lookups import maybe_broadcast
 from streamlens.operators.ranking import top_k_per_group
 from streamlens.operators.sketches import distinct_per_window
-from streamlens.operators.running import (
-    bucket_span,
-    running_total_series,
-    running_totals_per_key,
-)
+from streamlens.operators.running import distinct_key_series, running_totals_per_key
 from streamlens.operators.windows import (
     Agg,
     bucket_start,
@@ -32,7 +28,7 @@ from streamlens.operators.windows import (
     sliding_aggregate,
     tumbling_aggregate,
 )
-from streamlens.session import materialize, new_work_dir
+from streamlens.session import new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import run_until_done
@@ -193,12 +189,8 @@ def status_running_totals(reqs: DataFrame) -> DataFrame:
 
 def ip_key_count(reqs: DataFrame) -> DataFrame:
     """Per hour, the number of distinct addresses seen up to the end of that hour."""
-    pairs = materialize(reqs.select(bucket_start("ts", HOUR).alias("bucket_start"), "ip")
-                        .distinct())
-    first_seen = pairs.groupBy("ip").agg(F.min("bucket_start").alias("bucket_start"))
-    new_keys = first_seen.groupBy("bucket_start").agg(F.count(F.lit(1)).alias("keys"))
-    return running_total_series(new_keys, "bucket_start", "keys", HOUR,
-                                span=bucket_span(pairs, "bucket_start"))
+    return distinct_key_series(reqs.select(bucket_start("ts", HOUR).alias("bucket_start"), "ip"),
+                               "bucket_start", "ip", "keys", HOUR)
 
 
 def response_code_totals(reqs: DataFrame) -> DataFrame:

@@ -185,22 +185,17 @@ def approx_distinct_users_per_window(df: DataFrame, rsd: float | None = None) ->
 def retweets_and_mentions(df: DataFrame) -> DataFrame:
     """Per hour and user, retweets made and mentions received.
 
-    Both keyed sides come from one aggregation over the tagged union of
-    retweet rows (keyed by ``user_a``) and mention rows (keyed by ``user_b``),
-    so the "join" needs one shuffle and no join state.  A zero count means
-    that side has no row.
+    A row is either a retweet (keyed by ``user_a``) or a mention (keyed by
+    ``user_b``), so both sides come from one scan and one aggregation, without
+    join state.  A zero count means that side has no row.
     """
-    rows = df.where(F.col("ts").isNotNull())
-    tagged = (rows.where(F.col("interaction") == "RT")
-              .select("ts", F.col("user_a").alias("user_id"), F.lit(1).alias("_rt"),
-                      F.lit(0).alias("_mt"))
-              .unionByName(rows.where(F.col("interaction") == "MT")
-                           .select("ts", F.col("user_b").alias("user_id"),
-                                   F.lit(0).alias("_rt"), F.lit(1).alias("_mt"))))
-    return (tagged.where(F.col("user_id").isNotNull())
+    retweet = F.col("interaction") == "RT"
+    keyed = (df.where(F.col("ts").isNotNull() & F.col("interaction").isin("RT", "MT"))
+             .select("ts", F.when(retweet, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
+                     retweet.alias("_rt")))
+    return (keyed.where(F.col("user_id").isNotNull())
             .groupBy(bucket_start("ts", HOUR).alias("bucket_start"), "user_id")
-            .agg(F.sum("_rt").cast("bigint").alias("retweets"),
-                 F.sum("_mt").cast("bigint").alias("mentions")))
+            .agg(F.count_if("_rt").alias("retweets"), F.count_if(~F.col("_rt")).alias("mentions")))
 
 
 def _sides(df: DataFrame, keep: F.Column) -> DataFrame:

@@ -22,9 +22,9 @@ from streamlens.functions.text import (
 )
 from streamlens.operators.lookups import drop_listed, keep_listed
 from streamlens.operators.ranking import top_k_per_group
-from streamlens.operators.running import bucket_span, ordered_running_total, running_total_series
+from streamlens.operators.running import distinct_key_series, ordered_running_total
 from streamlens.operators.windows import Agg, bucket_start, sliding_aggregate
-from streamlens.session import materialize, new_work_dir
+from streamlens.session import new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import run_until_done
@@ -174,13 +174,8 @@ def vocabulary_growth(lines: DataFrame) -> DataFrame:
     This is the number of keys a running word count holds in its state after
     each hour; hours without lines are included and the count never falls.
     """
-    pairs = materialize(words(lines.select(
-        bucket_start("arrived_at", HOUR).alias("bucket_start"), "value"), "bucket_start")
-        .distinct())
-    first_seen = pairs.groupBy("word").agg(F.min("bucket_start").alias("bucket_start"))
-    new_words = first_seen.groupBy("bucket_start").agg(F.count(F.lit(1)).alias("words"))
-    return running_total_series(new_words, "bucket_start", "words", HOUR,
-                                span=bucket_span(pairs, "bucket_start"))
+    seen = words(lines.select(bucket_start("arrived_at", HOUR).alias("bucket_start"), "value"), "bucket_start")
+    return distinct_key_series(seen, "bucket_start", "word", "words", HOUR)
 
 
 # --- rankings ----------------------------------------------------------------
