@@ -1,36 +1,34 @@
-"""Benchmark passages in training documents, found by rare seeds and scored by local alignment.
-
-Every five-word sequence of a test item is a possible seed.  One pass over the
-documents finds where they occur and cuts out the words around, as many as the
-item has.  From each stretch of an item the sequence that is rarest in the
-documents is its seed, so common phrases start no comparison, while an item that
-very many documents copy still has seeds.  Passages with a seed are aligned with the item word by
-word (Smith-Waterman), which tolerates changed, added and missing words.
+"""Benchmark passages in training documents, found by shared word sequences and scored by local alignment.
+
+Every five-word sequence of a test item is a seed.  One pass over the documents
+finds where they occur and takes the words around, as many as the item has.  The
+score can't exceed the share of the item's words that stand there in any order, so
+passages around a common phrase are passed over without an alignment, and none that
+could reach the least score is.  The others are aligned with the item word by word
+(Smith-Waterman), which tolerates changed, added and missing words.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.session import materialize, ship_package
+from streamlens.session import ship_package
 
 SEED_WORDS = 5
-STRETCH = 8              # one seed from so many neighbouring sequences
 MIN_SCORE = 0.6          # alignment score over the item's number of words
 GAP = MISMATCH = -0.5    # a matching word counts 1
 BLOCK_CHARACTERS = 20_000_000  # of test items compared in one pass over the documents
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-def align(passage: list[str], item: list[str]) -> tuple[float, int, int]:
+def align(passage: list[bytes], item: list[bytes]) -> tuple[float, int, int]:
     """Best local alignment: its score over the item's length, and its first word and end in the passage."""
     best = (0.0, 0, 0)
     above = [(0.0, 0)] * (len(item) + 1)
@@ -50,15 +48,16 @@ def align(passage: list[str], item: list[str]) -> tuple[float, int, int]:
     return best[0] / len(item), best[1], best[2]
 
 
-def find_passages(docs: DataFrame, doc_id: str, text: str, items: list[tuple[int, list[bytes]]]) -> DataFrame:
-    """(doc_id, item, first_word, words, seeds) around every place that shares a word sequence with an item."""
+def find_copies(docs: DataFrame, doc_id: str, text: str, items: list[tuple[int, list[bytes]]],
+                min_score: float) -> DataFrame:
+    """(doc_id, item_id, score, first_word, end_word) of every passage that is like one of the (item_id, words)."""
     kind = dict(docs.select(F.col(doc_id)).dtypes)[doc_id]
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences, sizes = defaultdict(list), {}
-        for n, words in shared.value:
-            sizes[n] = len(words)
+        sequences, sizes = defaultdict(list), [len(words) for _, words in shared.value]
+        bags = [Counter(words) for _, words in shared.value]
+        for n, (_, words) in enumerate(shared.value):
             for i in range(len(words) - SEED_WORDS + 1):
                 sequences[tuple(words[i:i + SEED_WORDS])].append((n, i))
         pairs = {s[:2] for s in sequences}
@@ -73,18 +72,23 @@ def find_passages(docs: DataFrame, doc_id: str, text: str, items: list[tuple[int
                         begin, end = max(0, p - i - slack), min(len(words), p - i + sizes[n] + slack)
                         if near[n] and begin <= near[n][-1][0] + 2 * slack:
                             near[n][-1][1] = max(end, near[n][-1][1])
-                            near[n][-1][2].add(i)
                         else:
-                            near[n].append([begin, end, {i}])
+                            near[n].append([begin, end])
                 for n, found in near.items():
-                    rows += [(key, n, b, b" ".join(words[b:e]).decode(), sorted(seeds)) for b, e, seeds in found]
-            types = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64())]
+                    for begin, end in found:
+                        passage = words[begin:end]
+                        if (bags[n] & Counter(passage)).total() / sizes[n] < min_score:
+                            continue
+                        score, first, last = align(passage, shared.value[n][1])
+                        if score >= min_score:
+                            rows.append((key, shared.value[n][0], score, begin + first, begin + last))
+            types = [batch.schema.field(0).type, pa.int64(), pa.float64(), pa.int64(), pa.int64()]
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             names=["doc_id", "item", "first_word", "words", "seeds"])
+                                             names=["doc_id", "item_id", "score", "first_word", "end_word"])
 
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        find, f"doc_id {kind}, item bigint, first_word bigint, words string, seeds array<bigint>")
+        find, f"doc_id {kind}, item_id bigint, score double, first_word bigint, end_word bigint")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -109,30 +113,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id",
 
 def _block_leaks(docs: DataFrame, items: DataFrame, doc_id: str, text: str, min_score: float) -> DataFrame:
     rows = items.orderBy("item_id", "text").collect()
-    words = [(n, WORD.findall(r["text"].encode().lower())) for n, r in enumerate(rows)]
-    ids = [r["item_id"] for r in rows]
-    passages = materialize(find_passages(docs, doc_id, text, words), "passages")
-    # The rarest sequence of each stretch of an item is a seed; there are as many counts as item words.
-    counts = passages.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").agg(F.count("*").alias("n"))
-    stretch = Window.partitionBy("item", F.floor(F.col("seed") / STRETCH)).orderBy("n", "seed")
-    seeds = counts.withColumn("rank", F.row_number().over(stretch)).filter("rank = 1").groupBy("item").agg(
-        F.collect_set("seed").alias("rare"))
-    passages = passages.join(seeds, "item").filter(F.arrays_overlap("seeds", "rare"))
-    texts = docs.sparkSession.sparkContext.broadcast({n: [w.decode() for w in ws] for n, ws in words})
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            best = [align(w.split(" "), texts.value[n]) for w, n in zip(frame["words"], frame["item"])]
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "item_id": pd.array([ids[n] for n in frame["item"]], dtype="Int64"),
-                "score": [s for s, _, _ in best],
-                "first_word": frame["first_word"] + pd.Series([b for _, b, _ in best], frame.index, dtype="int64"),
-                "end_word": frame["first_word"] + pd.Series([e for _, _, e in best], frame.index, dtype="int64")})
-
-    kind = passages.schema["doc_id"].dataType.simpleString()
-    return passages.select("doc_id", "item", "first_word", "words").mapInPandas(
-        score, f"doc_id {kind}, item_id bigint, score double, first_word bigint, end_word bigint").filter(
-        F.col("score") >= min_score)
+    words = [(r["item_id"], WORD.findall(r["text"].encode().lower())) for r in rows]
+    return find_copies(docs, doc_id, text, words, min_score)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
