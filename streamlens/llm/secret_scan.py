@@ -4,9 +4,11 @@ Three fixed rules find the usual credentials: assigned values, access keys and
 long hexadecimal strings.  What they find is a labelled sample, from which a
 probabilistic automaton is inferred for each kind: the values form a prefix tree
 over character classes, and states whose outgoing frequencies agree (Hoeffding
-bound) are merged.  Every other long token is then scored by how likely it is
-under the closest format, per character, and reported where it is as likely as
-the credentials themselves.
+bound) are merged.  Every other token of eight characters or more, and every part of it between
+separators, is then scored by how likely it is under the closest format, per
+character.  It is reported where it is as likely as the credentials themselves
+and far more likely than under the format of ordinary tokens, inferred in the same way,
+so labelled values that are plain words don't make every word a secret.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +30,17 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{8,}")
+PARTS = re.compile("[^=/]+"), re.compile("[^=/.]+")
 KINDS = ("assign", "access", "hex")
+LEAST_LENGTH = 8
 
 EXAMPLES = 400        # labelled values of each kind that an automaton is inferred from
 MERGE_CONFIDENCE = 0.05
+ODDS = math.log(1000)  # ordinary tokens for each secret outside the fixed rules
+CLASSES = str.maketrans({c: k for k, cs in {
+    "0": "0123456789", "a": "abcdef", "z": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "Z": "GHIJKLMNOPQRSTUVWXYZ"}.items()
+    for c in cs})
 SPAN = pa.struct([("start", pa.int64()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int64()),
                   ("value", pa.string())])
 SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint,value:string>>"
@@ -42,31 +51,35 @@ def fixed_spans(text: str) -> list[tuple]:
     found = []
     lower = text.lower()
     if any(w in lower for w in ASSIGN_WORDS):
-        found += [(m.start(), 0, "assign", m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+        found += [(m.start(), 0, "assign", m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_LENGTH]
     if "AKIA" in text:
         found += [(m.start(), 1, "access", m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, "hex", m.end(), m[0]) for m in HEX.finditer(text)]
     return sorted(found)
 
 
-def other_tokens(text: str, known: list[tuple]) -> list[tuple]:
-    """Long tokens with letters and digits that no fixed span touches."""
-    found, at = [], 0
-    for m in TOKEN.finditer(text):
-        value = m[0]
-        if value.isalpha() or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
-            continue
-        while at < len(known) and known[at][3] <= m.start():
-            at += 1
-        if not any(s[0] < m.end() and s[3] > m.start() for s in known[at:at + len(KINDS)]):
-            found.append((m.start(), 3, "format", m.end(), value))
-    return found
+def token_parts(token: str) -> list[tuple[int, int]]:
+    """Where a value may stand in a token, longest first: all of it, after a name and '=', and between separators."""
+    name = token.find("=") + 1
+    found = {(start, end) for start in (0, name) for end in (len(token), len(token.rstrip(".")))}
+    for part in PARTS:
+        found.update(m.span() for m in part.finditer(token))
+    return sorted((p for p in found if p[1] - p[0] >= LEAST_LENGTH), key=lambda p: (p[0] - p[1], p))
+
+
+def replace_spans(text: str, spans: list[tuple], mask: str) -> str:
+    """The text with ``mask`` for each span; overlapping spans give one."""
+    kept, at = [], 0
+    for start, _, _, end, _ in sorted(spans):
+        if start >= at:
+            kept += (text[at:start], mask)
+        at = max(at, end)
+    return "".join(kept) + text[at:]
 
 
 def symbols(value: str) -> str:
     """Character classes: digits, letters a-f and others in each case, and every other character as it is."""
-    return "".join("0" if c.isdigit() else "a" if c in "abcdef" else "z" if c.islower() else
-                   "A" if c in "ABCDEF" else "Z" if c.isupper() else c for c in value) + "$"
+    return value.translate(CLASSES) + "$"
 
 
 class FormatAutomaton:
@@ -149,40 +162,69 @@ class FormatAutomaton:
         return total / len(text)
 
 
-def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, known, others) of every row: spans of the fixed rules, and other long tokens."""
+class SecretFormats:
+    """Formats of the labelled credentials, and that of ordinary tokens."""
+
+    def __init__(self, labelled: list[list[str]], ordinary: list[str]):
+        self.formats = [FormatAutomaton(values) for values in labelled if values]
+        self.ordinary = FormatAutomaton(ordinary) if ordinary else None
+
+    def fits(self, value: str) -> bool:
+        """True for a value that is like a credential and unlike ordinary tokens."""
+        best = max((f.score(value) for f in self.formats if f.score(value) >= f.least), default=None)
+        return best is not None and (
+            self.ordinary is None or (best - self.ordinary.score(value)) * (len(value) + 1) >= ODDS)
+
+    def spans(self, text: str, known: list[tuple]) -> list[tuple]:
+        """Spans of kind ``format``: values that fit and that no known span touches."""
+        found, at = [], 0
+        for m in TOKEN.finditer(text) if self.formats else ():
+            while at < len(known) and known[at][3] <= m.start():
+                at += 1
+            taken = []
+            for s in known[at:]:
+                if s[0] >= m.end():
+                    break
+                taken.append((s[0], s[3]))
+            token = m[0]
+            for start, end in [(0, len(token))] if token.isalnum() else token_parts(token):
+                begin, stop = m.start() + start, m.start() + end
+                if not any(a < stop and b > begin for a, b in taken) and self.fits(token[start:end]):
+                    taken.append((begin, stop))
+                    found.append((begin, 3, "format", stop, token[start:end]))
+        return found
+
+
+def find_examples(docs: DataFrame, text: str) -> DataFrame:
+    """(kind, value) of what the fixed rules find, and of one ordinary token from the rest of each text."""
     ship_package(docs.sparkSession)
-    kind = dict(docs.select(F.col(doc_id)).dtypes)[doc_id]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [f.name for f in SPAN]
         for batch in batches:
-            known, others = [], []
-            for value in batch.column(1):
+            rows = []
+            for value in batch.column(0):
                 value = value.as_py() or ""
                 spans = fixed_spans(value)
-                known.append([dict(zip(names, s)) for s in spans])
-                others.append([dict(zip(names, s)) for s in other_tokens(value, spans)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, pa.list_(SPAN)),
-                                              pa.array(others, pa.list_(SPAN))], names=["doc_id", "known", "others"])
+                rows += [(s[2], s[4]) for s in spans]
+                rest = TOKEN.findall(replace_spans(value, spans, " "))
+                if rest:
+                    rows.append(("ordinary", min(rest, key=xxhash.xxh32_intdigest)))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)],
+                                             names=["kind", "value"])
 
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        scan, f"doc_id {kind}, known {SPANS}, others {SPANS}")
+    return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(scan, "kind string, value string")
 
 
-def infer_formats(labelled: DataFrame, examples: int = EXAMPLES) -> list[FormatAutomaton]:
-    """One automaton per kind from (kind, value) rows, each from at most ``examples`` distinct values.
+def infer_formats(docs: DataFrame, text: str = "text", examples: int = EXAMPLES) -> SecretFormats:
+    """The formats of a table's credentials, each from at most ``examples`` distinct values.
 
     The sample takes the values with the smallest hashes, so it is the same in
     every run.  Only it is read by the driver.
     """
-    formats = []
-    values = labelled.distinct()
-    for kind in KINDS:
-        rows = values.filter(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()
-        if rows:
-            formats.append(FormatAutomaton([r["value"] for r in rows]))
-    return formats
+    values = materialize(find_examples(docs, text), "secrets").distinct()
+    samples = [[r["value"] for r in values.filter(F.col("kind") == kind).orderBy(
+        F.xxhash64("value"), "value").limit(examples).collect()] for kind in (*KINDS, "ordinary")]
+    return SecretFormats(samples[:-1], samples[-1])
 
 
 def find_secrets(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -192,20 +234,24 @@ def find_secrets(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     Positions are code points, the end exclusive.  Spans of kind ``format`` come
     from the inferred formats; without a single labelled credential there are none.
     Null texts are empty, null ids and repeated rows stay as they are, other columns
-    are ignored, and an empty table gives an empty result.
+    are ignored, and an empty table gives an empty result.  The texts are read
+    twice, once to infer the formats, and never shuffled.
     """
-    found = materialize(find_candidates(docs, doc_id, text), "secrets")
-    labelled = found.select(F.explode("known").alias("s")).select("s.kind", "s.value")
-    formats = infer_formats(labelled, examples)
+    formats = infer_formats(docs, text, examples)
+    kind = dict(docs.select(F.col(doc_id)).dtypes)[doc_id]
 
-    @F.pandas_udf("array<boolean>")
-    def likely(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: [any(f.score(x) >= f.least for f in formats) for x in v])
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [f.name for f in SPAN]
+        for batch in batches:
+            found = []
+            for value in batch.column(1):
+                value = value.as_py() or ""
+                spans = fixed_spans(value)
+                found.append([dict(zip(names, s)) for s in sorted(spans + formats.spans(value, spans))])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(SPAN))], names=["doc_id", "spans"])
 
-    some = F.when(F.size("others") > 0, F.transform("others", lambda s: s["value"]))
-    marked = found.withColumn("likely", likely(F.coalesce(some, F.array().cast("array<string>"))))
-    more = F.filter("others", lambda s, i: F.get("likely", i))
-    return marked.select("doc_id", F.sort_array(F.concat("known", more)).alias("spans"))
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(
+        scan, f"doc_id {kind}, spans {SPANS}")
 
 
 def mask_secrets(docs: DataFrame, *, text: str = "text", mask: str = "[secret]",
@@ -215,21 +261,11 @@ def mask_secrets(docs: DataFrame, *, text: str = "text", mask: str = "[secret]",
     All rows, columns and null texts stay; overlapping secrets give one mask.  The
     texts are read twice, once to infer the formats, and never shuffled.
     """
-    texts = docs.select(F.lit(0).alias("doc_id"), F.col(text).alias("text"))
-    known = materialize(find_candidates(texts).select(F.explode("known").alias("s")).select("s.kind", "s.value"), "secrets")
-    formats = infer_formats(known, examples)
+    formats = infer_formats(docs, text, examples)
 
-    def masked(value: str | None) -> str | None:
-        if not value:
-            return value
+    def masked(value: str) -> str:
         spans = fixed_spans(value)
-        spans += [s for s in other_tokens(value, spans) if any(f.score(s[4]) >= f.least for f in formats)]
-        kept, at = [], 0
-        for start, _, _, end, _ in sorted(spans):
-            if start >= at:
-                kept += (value[at:start], mask)
-            at = max(at, end)
-        return "".join(kept) + value[at:] if spans else value
+        return replace_spans(value, spans + formats.spans(value, spans), mask)
 
     @F.pandas_udf("string")
     def mask_texts(values: pd.Series) -> pd.Series:
