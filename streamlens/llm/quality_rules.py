@@ -4,7 +4,8 @@ A document is described by two histograms, its character classes and its share
 of common words.  Both are compared with reference histograms of ordinary prose
 in several languages by Jensen-Shannon distance (base 2, so between 0 and 1);
 the closest language counts.  Short documents have noisy histograms, so each
-distance is used only from a minimum length on.
+distance is used only from a minimum length on, and texts with letters that none of
+these languages has are not judged by their words.
 
 Everything is column expressions: one pass over the table, no shuffle.
 """
@@ -31,7 +32,19 @@ COMMON_WORDS = {
     "es": {"de": .060, "la": .038, "que": .030, "el": .028, "en": .026, "y": .025,
            "los": .017, "a": .017, "se": .012, "del": .012, "las": .011, "un": .010,
            "por": .009, "con": .009, "no": .009, "una": .008, "para": .007, "es": .007},
+    "it": {"di": .035, "e": .028, "che": .020, "la": .020, "il": .018, "in": .015,
+           "a": .014, "un": .013, "per": .012, "è": .011, "una": .010, "non": .010,
+           "del": .010, "le": .009, "i": .009, "della": .009, "si": .009, "con": .008},
+    "pt": {"de": .045, "a": .030, "o": .028, "e": .027, "que": .025, "do": .018,
+           "da": .017, "em": .014, "um": .011, "para": .011, "não": .010, "com": .009,
+           "uma": .009, "os": .009, "no": .009, "se": .008, "na": .008, "por": .007},
+    "nl": {"de": .050, "van": .025, "het": .025, "een": .022, "en": .021, "in": .018,
+           "is": .013, "dat": .011, "op": .010, "te": .010, "voor": .009, "die": .009,
+           "zijn": .008, "met": .008, "niet": .007, "aan": .006, "er": .006, "ook": .005},
 }
+# Letters that no language above uses; a larger share of them than names bring shows another language.
+OTHER_LETTERS = r"[\p{L}&&[^a-zA-ZàâäáãæçéèêëíìîïñóòôöõœúùûüÿßÀÂÄÁÃÆÇÉÈÊËÍÌÎÏÑÓÒÔÖÕŒÚÙÛÜŸẞªº]]"
+MAX_OTHER_LETTERS = 0.01
 # Share of all characters of running prose in each class; the rest are lower-case letters.
 CHARACTER_CLASSES = {
     "upper": (r"\p{Lu}", .030),
@@ -97,6 +110,7 @@ def _measures(rows: DataFrame, text: str) -> DataFrame:
         "_q_length": F.length(t),
         # Columns of their own, as an expression inside a condition is evaluated at each mention.
         **{f"_q_c_{name}": F.regexp_count(t, F.lit(pattern)) for name, (pattern, _) in CHARACTER_CLASSES.items()},
+        "_q_other": F.regexp_count(t, F.lit(OTHER_LETTERS)),
         "_q_symbols": F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long"),
         "_q_dup_lines": (F.size("_q_lines") - F.size(F.array_distinct("_q_lines"))).cast("long"),
         "_q_hashes": F.slice(windows, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))),
@@ -144,7 +158,8 @@ def judge_documents(docs: DataFrame, text: str = "text", *,
     are runs without ASCII white space.  ``base_failed`` is true for fewer than
     50 words or when over half of the words lie in three-word windows found
     twice.  A null or empty text has no words and fails.  A distance is null
-    below its minimum number of words and then decides nothing.  Repeated rows
+    below its minimum number of words and then decides nothing; so is the word
+    distance of a text in a language with other letters.  Repeated rows
     are judged alike, an empty table gives an empty result, and columns of the
     input never clash with the measures as they stay inside ``row``.
     """
@@ -155,7 +170,8 @@ def judge_documents(docs: DataFrame, text: str = "text", *,
     rows = rows.withColumns({
         "_q_failed": (n < 50) | (100 * F.col("_q_repeat_words") > 50 * n),
         "_q_class": F.when(n >= min_class_words, _class_distance(F.col("_q_length"), F.col("_q_chars"))),
-        "_q_word": F.when(n >= min_common_words, nearest),
+        "_q_word": F.when(
+            (n >= min_common_words) & (F.col("_q_other") <= MAX_OTHER_LETTERS * F.col("_q_length")), nearest),
     })
     strange = (F.coalesce(F.col("_q_class"), F.lit(0.0)) > max_class_distance) | (
         F.coalesce(F.col("_q_word"), F.lit(0.0)) > max_word_distance)
