@@ -17,11 +17,12 @@ def link_shards(rows: DataFrame, keys: list[str], member: str, link: Callable[[d
     Members are 64-bit integers, once per key.  Shards of one member are left out
     before any Python runs.  A shard of more than ``size`` members is cut into
     parts; every part is visited by all members of its shard, in tasks of their
-    own.  Wide columns of a member belong into ``details``, one row per member, which
-    is joined only to members that met others.  ``link`` gets the columns of one part and its visitors, with ``inner``
-    marking those that belong to the part, and returns for each row the index of
-    the first row that it is joined to.  So a part gives at most one link per
-    member, never all pairs.
+    own.  Only the part is held in memory; its visitors stream past in groups of about
+    ``size``.  Wide columns of a member belong into ``details``, one row per member, which
+    is joined only to members that met others.  ``link`` gets the columns of one part
+    and of a group of visitors, with ``inner`` marking those that belong to the part, and
+    returns for each row the index of the first row that it is joined to.  So a group
+    gives at most one link per member, never all pairs.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n")).filter("_n > 1")
     parts = F.ceil(F.col("_n") / size).cast("int")
@@ -30,30 +31,44 @@ def link_shards(rows: DataFrame, keys: list[str], member: str, link: Callable[[d
         "_part": F.explode(F.sequence(F.lit(0), parts - 1))}).drop("_n")
     if details is not None:
         rows = rows.join(details, member)
+    rows = rows.withColumn("_visits", F.col("_own") != F.col("_part")).drop("_own")
     order = [*keys, "_part"]
 
     def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None  # the last key's rows, which the next frame may continue
+        key, part, visitors, waiting = None, [], [], False
 
-        def run(frame: pd.DataFrame, last: bool) -> tuple[pd.DataFrame, pd.DataFrame]:
-            key = frame[order].to_numpy()
-            cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist()]
-            columns = {c: frame[c].to_numpy() for c in frame.columns if c not in order}
-            columns["inner"] = columns.pop("_own") == frame["_part"].to_numpy()
-            found = [np.zeros((0, 2), np.int64)]
-            for start, end in zip(cuts, [*cuts[1:], *[len(frame)] * last]):
-                group = {c: v[start:end] for c, v in columns.items()}
-                if group["inner"].any():
-                    to = link(group)
-                    moved = np.flatnonzero(to != np.arange(end - start))
-                    found.append(np.stack([group[member][moved], group[member][to[moved]]], axis=1))
-            return pd.DataFrame(np.concatenate(found), columns=["a", "b"]), frame.iloc[cuts[-1]:]
+        def run() -> np.ndarray:
+            pieces = part + visitors
+            group = {c: np.concatenate([p[c] for p in pieces]) for c in pieces[0]} if len(pieces) > 1 else pieces[0]
+            to = link(group)
+            moved = np.flatnonzero(to != np.arange(len(to)))
+            return np.stack([group[member][moved], group[member][to[moved]]], axis=1)
 
         for frame in frames:
-            if len(frame):
-                out, held = run(frame if held is None else pd.concat([held, frame]), False)
-                yield out
-        if held is not None:
-            yield run(held, True)[0]
+            if not len(frame):
+                continue
+            own = frame[order].to_numpy()
+            columns = {c: frame[c].to_numpy() for c in frame.columns if c not in order}
+            inner = columns["inner"] = ~columns.pop("_visits")
+            cuts = [0, *(np.flatnonzero((own[1:] != own[:-1]).any(axis=1) | (inner[1:] != inner[:-1])) + 1).tolist()]
+            found = [np.zeros((0, 2), np.int64)]
+            for start, end in zip(cuts, [*cuts[1:], len(frame)]):
+                if key is None or (own[start] != key).any():
+                    if waiting:
+                        found.append(run())
+                    key, part, visitors, waiting = own[start], [], [], False
+                piece = {c: v[start:end] for c, v in columns.items()}
+                if inner[start]:
+                    part.append(piece)
+                elif part:
+                    visitors.append(piece)
+                waiting = bool(part)
+                if sum(len(v["inner"]) for v in visitors) >= size:
+                    found.append(run())
+                    visitors, waiting = [], False
+            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+        if waiting:
+            yield pd.DataFrame(run(), columns=["a", "b"])
 
-    return rows.repartition(*order).sortWithinPartitions(*order, member).mapInPandas(links, "a bigint, b bigint")
+    return rows.repartition(*order).sortWithinPartitions(*order, "_visits", member).mapInPandas(
+        links, "a bigint, b bigint")
