@@ -17,7 +17,6 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.operators.ranking import top_k_per_group
 from streamlens.session import ship_package
 
 UNDETERMINED = "und"
@@ -49,19 +48,20 @@ def learn_languages(docs: DataFrame, *, text: str = "text", lang: str = "lang",
                     sample_chars: int = SAMPLE_CHARS) -> list[Language]:
     """The languages named in ``lang``, those with more distinct texts first.
 
-    A dictionary is made of the first ``sample_chars`` characters of at most
+    A dictionary is made of the first ``sample_chars`` characters of about
     ``sample_texts`` texts, those with the smallest hashes, so that copies count once
     and the same rows give the same dictionary.  Only this bounded sample reaches the
     driver.  Rows with a null text or language are left out.
     """
     rows = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")).where(
         "lang IS NOT NULL AND text IS NOT NULL").withColumn("mark", F.xxhash64("text"))
-    marks = rows.select("lang", "mark").distinct()
-    picked = top_k_per_group(marks, ["lang"], [F.col("mark").asc()], sample_texts).select("lang", "mark")
-    sizes = {r["lang"]: r["n"] for r in marks.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    # The picked marks are at most sample_texts a language.
-    samples = (rows.join(F.broadcast(picked), ["lang", "mark"], "left_semi")
-               .groupBy("lang", "mark").agg(F.min(F.substring("text", 1, sample_chars)).alias("text")).collect())
+    counts = rows.select("lang", "mark").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()
+    sizes = {r["lang"]: r["n"] for r in counts}
+    # Hashes are spread evenly, so a limit that fits the language's size picks the sample in place.
+    limits = [(name, -(1 << 63) + min((1 << 64) - 1, (sample_texts << 64) // n)) for name, n in sizes.items()]
+    samples = (rows.join(F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, last long")), "lang")
+               .where("mark <= last").groupBy("lang", "mark")
+               .agg(F.min(F.substring("text", 1, sample_chars)).alias("text")).collect())
     texts: dict[str, list[bytes]] = {}
     for row in sorted(samples, key=lambda r: (r["lang"], r["mark"])):
         texts.setdefault(row["lang"], []).append(letters_only(row["text"]))
