@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.messages import json_object, json_string
+from streamlens.functions.messages import json_integer, json_string, parse_once
 from streamlens.functions.text import as_column
 
 
@@ -22,8 +22,10 @@ def decoded_records(df: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def parse_actions(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``action`` from JSON action records; null when absent or malformed."""
-    return df.withColumn("action", json_string(json_object(line_col, "action")["action"]))
+    """Add ``action`` (text) and ``at`` (integer) from JSON action records; null when absent or malformed."""
+    parsed = parse_once(df, line_col, "action", "at")
+    return parsed.select(*df.columns, json_string(F.col("msg.action")).alias("action"),
+                         json_integer(F.col("msg.at")).alias("at"))
 
 
 def encode_json(*cols: Column | str) -> Column:

@@ -7,7 +7,7 @@ that do not parse.  Times are the request times converted to UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.logs import (
@@ -29,7 +29,13 @@ from streamlens.operators.windows import (
     tumbling_aggregate,
 )
 from streamlens.session import new_work_dir
-from streamlens.sources.tables import read_table, stream_table
+from streamlens.sources.tables import (
+    DEFAULT_FILES_PER_TRIGGER,
+    read_table,
+    stream_table,
+    stream_text_files,
+    with_arrival_time,
+)
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import run_until_done
 
@@ -97,6 +103,31 @@ def run_access_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_to_tables(spark, folder)[1]
 
 
+def log_arrival_lag(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Per hour of ``arrived_at``: lines, parsed lines, and their largest and mean lag in seconds.
+
+    The lag is the whole seconds from a request to the arrival of its line, rounded
+    down, and negative if the request seems to be later.
+    """
+    lag = F.floor((F.unix_micros("arrived_at") - F.unix_micros("ts")) / 1_000_000).cast("bigint")
+    timed = parse_access_log(lines, line_col).select("arrived_at", "parsed", lag.alias("lag"))
+    return timed.groupBy(bucket_start("arrived_at", HOUR).alias("bucket_start")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("parsed").alias("parsed"),
+        F.max("lag").alias("max_lag_s"), F.avg("lag").alias("avg_lag_s"))
+
+
+def follow_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """The arrival lag of log files dropped into a folder, read as a text stream.
+
+    A line's arrival time is the time its file was last changed.
+    """
+    work = new_work_dir(spark, "log_arrival_lag")
+    lines = with_arrival_time(stream_text_files(spark, folder, DEFAULT_FILES_PER_TRIGGER, line_sep="\n"))
+    run_until_done(sinks.to_batch_folders(log_arrival_lag(lines, "value"), f"{work}/hours", f"{work}/checkpoint",
+                                          output_mode="update"))
+    return sinks.read_latest_per_key(spark, f"{work}/hours", ["bucket_start"])
+
+
 def access_log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, exactly as given."""
     return rejected_lines(lines).select(*REJECT_COLUMNS)
@@ -118,6 +149,41 @@ def failed_requests(reqs: DataFrame) -> DataFrame:
             .select("log_file", "line_no", "ts", "ip", "endpoint", "response_code"))
 
 
+def visitor_sessions(reqs: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Visits of each address, ended by more than ``gap_s`` seconds without a request.
+
+    Requests of one address within a bucket as long as the gap belong to one visit, so
+    they are first folded to one row per address and bucket.  Only those rows are put
+    in order, and a busy address doesn't bring all its requests into one task.
+    """
+    buckets = reqs.groupBy("ip", bucket_start("ts", gap_s).alias("_bucket")).agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.sum("content_size").alias("_bytes"))
+    in_order = Window.partitionBy("ip").orderBy("_bucket")
+    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
+    visits = (buckets.withColumn("_new", F.when(pause <= gap_s * 1_000_000, 0).otherwise(1))
+              .withColumn("_visit", F.sum("_new").over(in_order)))
+    return visits.groupBy("ip", "_visit").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+        F.sum("_n").alias("requests"), F.sum("_bytes").alias("bytes")).drop("_visit")
+
+
+def visitor_session_stream(reqs: DataFrame, gap: str = "30 minutes", delay: str = "1 hour") -> DataFrame:
+    """The streaming form: a visit is given out once the watermark has passed its end.
+
+    A late request that lies between two visits joins them.  A session window ends
+    when its gap is over, so the gap is a microsecond longer than the longest pause.
+    """
+    visit = F.session_window("ts", f"{gap} 1 microsecond")
+    return (reqs.withWatermark("ts", delay).groupBy("ip", visit.alias("_visit")).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes")).drop("_visit"))
+
+
+def run_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return visitor_sessions(requests(spark, folder))
+
+
 def refreshing_ip_watch(reqs: DataFrame, ip_lists: DataFrame) -> DataFrame:
     """Requests from watched addresses, using the list version valid at each request.
 
@@ -517,3 +583,27 @@ REQUEST_COUNT_HISTORY_SQL = PARSED_REQUESTS_SQL + """
 SELECT to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS bucket_start, count(*) AS requests
 FROM parsed GROUP BY 1
 """
+
+VISITOR_SESSIONS_SQL = PARSED_REQUESTS_SQL + """
+, o AS (
+  SELECT ip, ts, content_size,
+         CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS is_new
+  FROM parsed WINDOW w AS (PARTITION BY ip ORDER BY ts)
+), s AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY ip ORDER BY ts) AS visit FROM o
+)
+SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+       CAST(sum(content_size) AS BIGINT) AS bytes
+FROM s GROUP BY ip, visit
+"""
+
+LOG_ARRIVAL_LAG_SQL = PARSED_REQUESTS_SQL + """
+, lags AS (
+  SELECT a.arrived_at, CAST(floor((epoch_us(a.arrived_at) - epoch_us(p.ts)) / 1000000) AS BIGINT) AS lag
+  FROM (SELECT log_file, line_no, any_value(ts) AS ts FROM parsed GROUP BY 1, 2) p
+  RIGHT JOIN access_log a USING (log_file, line_no)
+)
+SELECT to_timestamp(epoch_us(arrived_at) // 3600000000 * 3600) AS bucket_start, count(*) AS lines,
+       count(lag) AS parsed, max(lag) AS max_lag_s, avg(lag) AS avg_lag_s
+FROM lags GROUP BY 1
+"""

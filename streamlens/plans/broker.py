@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.records import decoded_records, parse_actions
+from streamlens.functions.records import decode_utf8, decoded_records, parse_actions
 from streamlens.functions.text import split_single_space
 from streamlens.operators.windows import bucket_start
 from streamlens.session import new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
+from streamlens.streaming.keyed_table import KeyedTable
 from streamlens.streaming.runner import run_until_done
 
 TEXT_TOPIC = "text-lines"
 ACTION_TOPIC = "user-actions"
 HOUR = 3600
+USER_SCHEMA = "user_key string, action string, at bigint, updated_at timestamp, partition int, offset bigint"
 
 
 def broker_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +72,35 @@ def combined_line_stream(text_lines: DataFrame, records: DataFrame,
     return files.unionByName(broker)
 
 
+def user_changes(records: DataFrame, topic: str = ACTION_TOPIC) -> DataFrame:
+    """Changes to the table of users' latest actions; a row without ``action`` deletes its user.
+
+    Records with a null, empty or undecodable key are skipped, and so are values that
+    are no JSON object with a text ``action`` and an integer ``at``.
+    """
+    keyed = (records.where(F.col("topic") == topic).withColumn("user_key", decode_utf8("key"))
+             .where("user_key <> ''").withColumn("line", decode_utf8("value")))
+    parsed = parse_actions(keyed).where("value IS NULL OR (action IS NOT NULL AND at IS NOT NULL)")
+    return parsed.select("user_key", "action", "at", F.col("timestamp").alias("updated_at"), "partition", "offset")
+
+
+def latest_user_actions(records: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+    """Follow a change log of user actions; return each user's latest action.
+
+    Later is decided by record time, then partition, then offset.  Deletions stay in
+    the stored table, so an older action read after one doesn't bring its user back.
+    """
+    table = KeyedTable(table_path, USER_SCHEMA, ("user_key",), ("updated_at", "partition", "offset"))
+    table.follow(user_changes(records), checkpoint)
+    return table.read(records.sparkSession).where("action IS NOT NULL").select("user_key", "action", "at", "updated_at")
+
+
+def run_latest_user_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's latest action from the stored change log."""
+    work = new_work_dir(spark, "latest_user_actions")
+    return latest_user_actions(stream_table(spark, folder, "broker_records"), f"{work}/users", f"{work}/checkpoint")
+
+
 def run_broker_decode(spark: SparkSession, folder: str) -> DataFrame:
     return broker_decode(broker_records(spark, folder))
 
@@ -112,3 +143,20 @@ UNION ALL
 SELECT 'broker', decode(value), "timestamp" FROM broker_records
 WHERE topic = 'text-lines' AND value IS NOT NULL AND TRY(decode(value)) IS NOT NULL
 """
+
+LATEST_USER_ACTIONS_SQL = """
+WITH r AS (
+  SELECT TRY(decode(key)) AS user_key, value IS NULL AS gone, TRY(decode(value)) AS v, "timestamp", partition, "offset"
+  FROM broker_records WHERE topic = 'user-actions'
+), p AS (
+  SELECT *, CASE WHEN json_valid(v) AND json_type(v::JSON) = 'OBJECT' THEN v::JSON END AS j FROM r WHERE user_key <> ''
+), a AS (
+  SELECT *, CASE WHEN json_type(j->'action') = 'VARCHAR' THEN j->>'action' END AS action,
+         CASE WHEN json_type(j->'at') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'at' AS BIGINT) END AS "at"
+  FROM p
+)
+SELECT user_key, action, "at", "timestamp" AS updated_at
+FROM (SELECT * FROM a WHERE gone OR (action IS NOT NULL AND "at" IS NOT NULL)
+      QUALIFY row_number() OVER (PARTITION BY user_key ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1)
+WHERE NOT gone
+"""

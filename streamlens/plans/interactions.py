@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.operators.influence import influence_scores
 from streamlens.operators.lookups import keep_listed, maybe_broadcast
 from streamlens.operators.running import ordered_running_total
 from streamlens.operators.sketches import distinct_per_window
@@ -23,9 +24,10 @@ from streamlens.operators.windows import (
     tumbling_aggregate,
 )
 from streamlens.session import materialize, new_work_dir
-from streamlens.sources.tables import read_table, stream_table
+from streamlens.sources.tables import SCHEMAS, read_table, stream_table
 from streamlens.streaming import sinks
 from streamlens.streaming.runner import run_every, run_until_done
+from streamlens.streaming.state import idle_state_stream
 
 CODES = ["RT", "MT", "RE"]
 RAW_COLUMNS = ["user_a", "user_b", "ts", "interaction", "src_file", "arrived_at"]
@@ -258,6 +260,13 @@ def windowed_stream_join(df: DataFrame, short_s: int = 2400, long_s: int = 12000
                     "long_n"))
 
 
+def retweet_influence(df: DataFrame) -> DataFrame:
+    """Influence of every user in the retweet network; a retweet by an influential user weighs more."""
+    retweets = df.where((F.col("interaction") == "RT") & F.col("user_a").isNotNull() & F.col("user_b").isNotNull())
+    scores = influence_scores(retweets.select(F.col("user_a").alias("source"), F.col("user_b").alias("target")))
+    return scores.withColumnRenamed("node", "user_id")
+
+
 # --- replay, fan-out and state -----------------------------------------------
 
 def interaction_backfill(df: DataFrame) -> DataFrame:
@@ -273,11 +282,31 @@ def interaction_backfill(df: DataFrame) -> DataFrame:
     return numbered.select("batch_no", "src_file", "arrived_at", "rows", "running_rows")
 
 
-def backfill_report_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Record one replayed micro-batch: its files and their row counts."""
-    report = (batch.groupBy("src_file", "arrived_at").agg(F.count(F.lit(1)).alias("rows"))
-              .withColumn("stream_batch", F.lit(batch_id).cast("bigint")))
-    sinks.write_batch(report, path, batch_id)
+class BackfillReport:
+    """Records each replayed micro-batch: its file, its rows and the rows up to it.
+
+    The running total comes from the report of the batch before, which is read again
+    after a restart, so a retried batch reports the same.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+        self.totals: dict[int, int] = {-1: 0}
+
+    def total_after(self, spark: SparkSession, batch_id: int) -> int:
+        if batch_id not in self.totals:
+            report = spark.read.parquet(sinks.batch_path(self.path, batch_id))
+            self.totals[batch_id] = report.agg(F.max("running_rows")).first()[0]
+        return self.totals[batch_id]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        before = self.total_after(batch.sparkSession, batch_id - 1)
+        # A batch is one file, so this is one row.
+        file = batch.agg(F.min("src_file").alias("src_file"), F.min("arrived_at").alias("arrived_at"),
+                         F.count(F.lit(1)).alias("rows"))
+        report = file.select(F.lit(batch_id + 1).cast("bigint").alias("batch_no"), "src_file", "arrived_at", "rows",
+                             (F.col("rows") + before).alias("running_rows"))
+        sinks.write_batch(report, self.path, batch_id)
 
 
 def replay_files(spark: SparkSession, source_folder: str, schema: str, report_path: str,
@@ -289,9 +318,15 @@ def replay_files(spark: SparkSession, source_folder: str, schema: str, report_pa
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
               .option("pathGlobFilter", glob).parquet(source_folder))
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: backfill_report_batch(df, report_path, bid)))
-    return run_until_done(writer)
+    return run_until_done(stream.writeStream.option("checkpointLocation", checkpoint)
+                          .foreachBatch(BackfillReport(report_path)))
+
+
+def backfill_files(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Replay the interaction files of a folder; return batch number, rows and running rows of each."""
+    work = new_work_dir(spark, "interaction_backfill")
+    replay_files(spark, source_folder, SCHEMAS["interactions"], f"{work}/report", f"{work}/checkpoint")
+    return sinks.read_batches(spark, f"{work}/report")
 
 
 def run_interaction_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,6 +347,18 @@ def run_interaction_fanout(spark: SparkSession, folder: str) -> DataFrame:
         "src_file string", "arrived_at timestamp"])).parquet(f"{work}/raw")
 
 
+def follow_idle_state(stream: DataFrame, idle_hours: int = 3) -> DataFrame:
+    """Keep the idle-evicting counts as stream state until the stored files are read.
+
+    Returns the hours closed so far; ``user_idle_state`` gives the same over a table.
+    """
+    spark = stream.sparkSession
+    work = new_work_dir(spark, "user_idle_state_stream")
+    run_until_done(sinks.to_batch_folders(idle_state_stream(stream, idle_buckets=idle_hours), f"{work}/hours",
+                                          f"{work}/checkpoint"))
+    return sinks.read_batches(spark, f"{work}/hours")
+
+
 def user_idle_state(df: DataFrame, idle_hours: int = 3) -> DataFrame:
     """Per hour, every user in state with their running count, evicted when idle."""
     counts = (df.where(F.col("ts").isNotNull() & F.col("user_a").isNotNull())
@@ -372,6 +419,10 @@ def run_approx_distinct_users_per_window(spark: SparkSession, folder: str) -> Da
     return approx_distinct_users_per_window(interactions(spark, folder))
 
 
+def run_retweet_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return retweet_influence(interactions(spark, folder))
+
+
 def run_user_idle_state(spark: SparkSession, folder: str) -> DataFrame:
     return user_idle_state(interactions(spark, folder))
 

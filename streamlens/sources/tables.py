@@ -106,13 +106,15 @@ def declare_external_table(spark: SparkSession, name: str, location: str,
 
 def stream_text_files(spark: SparkSession, folder: str,
                       max_files_per_trigger: int | None = None,
-                      glob: str | None = None) -> DataFrame:
+                      glob: str | None = None, line_sep: str | None = None) -> DataFrame:
     """Stream the lines of text files dropped into ``folder``.
 
     Unlike a classic file stream, files already present at the first start
     are read too; later runs resume from the checkpoint.
     """
     reader = spark.readStream.format("text")
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
@@ -147,4 +149,3 @@ def stream_csv_files(spark: SparkSession, path: str, schema: str | StructType,
 def with_arrival_time(df: DataFrame, column: str = "arrived_at") -> DataFrame:
     """Stamp each row of a file source with the modification time of its file."""
     return df.withColumn(column, F.col("_metadata.file_modification_time"))
-

@@ -20,7 +20,7 @@ def window_tag_counts(tags: DataFrame, ts: str = "received_at", length: str = "2
     win = F.window(ts, length, slide)
     return (tags.withWatermark(ts, delay).groupBy(win.alias("_w"), "tag")
             .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("_w.start").alias("window_start"), "tag", "n"))
+            .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "tag", "n"))
 
 
 def start_trending(tags: DataFrame, path: str, checkpoint: str, k: int = 10, **window_args):

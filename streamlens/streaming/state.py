@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -49,7 +50,7 @@ def make_idle_state_updater(bucket_s: int, idle_buckets: int):
         else:
             n, active, emitted, pending = None, None, None, {}
         for batch in batches:
-            for b, c in batch["bucket"].value_counts().items():
+            for b, c in batch.groupby("bucket")["n"].sum().items():
                 if emitted is None or b > emitted:
                     pending[int(b)] = pending.get(int(b), 0) + int(c)
         watermark = state.getCurrentWatermarkMs()
@@ -94,17 +95,31 @@ def make_idle_state_updater(bucket_s: int, idle_buckets: int):
     return update
 
 
+def count_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows and latest time per key and bucket of each batch."""
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(["user_id", "bucket"]).aggregate([("ts", "max"), ([], "count_all")])
+        yield from counts.select(["user_id", "bucket", "ts_max", "count_all"]).rename_columns(
+            ["user_id", "bucket", "ts", "n"]).to_batches()
+
+
 def idle_state_stream(rows: DataFrame, key: str = "user_a", ts: str = "ts",
                       bucket: int | str = 3600, idle_buckets: int = 3,
                       delay: str = "0 seconds") -> DataFrame:
-    """The stateful stream of per-bucket counts with idle eviction (append mode)."""
+    """The stateful stream of per-bucket counts with idle eviction (append mode).
+
+    Rows are counted per key and bucket before the shuffle, one Arrow batch at a time, so
+    a busy key doesn't send all its rows to the task that holds its state.
+    """
     ship_package(rows.sparkSession)
     bucket_ms = seconds_of(bucket) * 1000
-    events = (rows.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
-              .select(F.col(key).alias("user_id"), F.col(ts).alias("ts"),
-                      F.floor(F.unix_millis(ts) / bucket_ms).cast("bigint").alias("bucket"))
-              .withWatermark("ts", delay))
-    return events.groupBy("user_id").applyInPandasWithState(
+    kind = dict(rows.dtypes)[key]
+    events = rows.where(F.col(ts).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("user_id"), F.col(ts).alias("ts"),
+        F.floor(F.unix_millis(ts) / bucket_ms).cast("bigint").alias("bucket"))
+    counts = events.mapInArrow(count_per_batch, f"user_id {kind}, bucket bigint, ts timestamp, n bigint").withWatermark(
+        "ts", delay)
+    return counts.groupBy("user_id").applyInPandasWithState(
         make_idle_state_updater(seconds_of(bucket), idle_buckets), OUTPUT_SCHEMA, STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
 

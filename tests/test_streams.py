@@ -167,11 +167,11 @@ def test_replay_one_file_per_batch_matches_backfill_table(spark):
     write_files(src, frames, INTERACTION_ARROW)
     summary = interactions.replay_files(spark, src, SCHEMAS["interactions"], f"{work}/r", f"{work}/cp")
     assert summary.batches == 4
-    report = sorted((r["stream_batch"], r["src_file"], r["rows"])
-                    for r in sinks.read_batches(spark, f"{work}/r").collect())
     table = interactions.interaction_backfill(spark.read.schema(SCHEMAS["interactions"]).parquet(src))
-    expected = sorted((r["batch_no"] - 1, r["src_file"], r["rows"]) for r in table.collect())
-    assert report == expected
+    report = sinks.read_batches(spark, f"{work}/r").select(*table.columns)
+    assert sorted(report.collect()) == sorted(table.collect())
+    # After a restart the running total goes on from the last report.
+    assert interactions.BackfillReport(f"{work}/r").total_after(spark, 3) == table.agg(F.sum("rows")).first()[0]
 
 
 def test_csv_stream_with_declared_schema(spark):
