@@ -91,8 +91,8 @@ def cut_text(text: str, min_words: int, shingle_words: int) -> tuple[list[tuple]
     """The paragraphs of a text, and its kept sequences as columns.
 
     A paragraph is (start, end, n_words, paragraph, shingles, bands).  The columns are start,
-    end, first word, sequence, the sequence kept before it, and the paragraph that
-    holds all of it; the last two are 0 where there is none.
+    end, first word, sequence, its place among the kept ones, and the paragraph that
+    holds all of it, 0 where there is none.
     """
     data = text.encode().lower()
     codes = np.frombuffer(data, np.uint8)
@@ -115,19 +115,18 @@ def cut_text(text: str, min_words: int, shingle_words: int) -> tuple[list[tuple]
                            int(own.stop - own.start), int(names[i]), shingles.tobytes(), band_hashes(shingles)))
     sequences = sequence_hashes(hashes, min_words)
     at = kept_sequences(sequences)
-    sequences = sequences[at].view(np.int64)
     line, last = (np.searchsorted(first[:-1], at + n, "right") - 1 for n in (0, min_words - 1))
-    return paragraphs, [characters[begins[at]], characters[ends[at + min_words - 1]], at, sequences,
-                        np.append(0, sequences)[:len(at)], np.where(line == last, names[line], 0)]
+    return paragraphs, [characters[begins[at]], characters[ends[at + min_words - 1]], at, sequences[at].view(np.int64),
+                        np.arange(len(at)), np.where(line == last, names[line], 0)]
 
 
 def cut_passages(docs: DataFrame, doc_id: str, text: str, min_words: int, shingle_words: int) -> DataFrame:
     """Every paragraph, with shingles and bands, and every kept sequence, with its place in the row."""
     ship_package(docs.sparkSession)
     kind = dict(docs.select(F.col(doc_id)).dtypes)[doc_id]
-    long = pa.int64()
-    types = {"start": long, "end": long, "n_words": long, "paragraph": long, "shingles": pa.binary(),
-             "bands": pa.list_(long), "first_word": long, "sequence": long, "previous": long}
+    long, short = pa.int64(), pa.int32()
+    types = {"start": short, "end": short, "n_words": short, "paragraph": long, "shingles": pa.binary(),
+             "bands": pa.list_(long), "first_word": short, "sequence": long, "place": short}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +136,7 @@ def cut_passages(docs: DataFrame, doc_id: str, text: str, min_words: int, shingl
             for names, values, sizes in (
                     (["start", "end", "n_words", "paragraph", "shingles", "bands"], list(zip(*rows)) or [()] * 6,
                      [len(p) for p, _ in found]),
-                    (["start", "end", "first_word", "sequence", "previous", "paragraph"], columns,
+                    (["start", "end", "first_word", "sequence", "place", "paragraph"], columns,
                      [len(s[0]) for _, s in found])):
                 given = {n: pa.array(v, types[n]) for n, v in zip(names, values)}
                 owner = pa.array(np.repeat(np.arange(len(found)), np.array(sizes, np.int64)))
@@ -148,8 +147,25 @@ def cut_passages(docs: DataFrame, doc_id: str, text: str, min_words: int, shingl
 
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                        F.col(text).cast("string").alias("text")).mapInArrow(
-        cut, f"row bigint, doc_id {kind}, start bigint, end bigint, n_words bigint, paragraph bigint, shingles binary, "
-             "bands array<bigint>, first_word bigint, sequence bigint, previous bigint")
+        cut, f"row bigint, doc_id {kind}, start int, end int, n_words int, paragraph bigint, shingles binary, "
+             "bands array<bigint>, first_word int, sequence bigint, place int")
+
+
+def shared_places(sequences: DataFrame) -> DataFrame:
+    """The places of sequences that several documents hold, each with the one kept right before it.
+
+    Most sequences occur once.  They are found from two narrow columns, so only the
+    shared ones go through the steps after this.  ``previous`` is 0 where the
+    sequence before isn't shared.
+    """
+    unnamed = F.bool_or(F.col("doc_id").isNull())
+    shared = sequences.groupBy("sequence").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), unnamed.alias(
+        "unnamed")).filter("low <> high OR (unnamed AND high IS NOT NULL)").select("sequence")
+    in_order = Window.partitionBy("row").orderBy("place")
+    before = F.when(F.lag("place").over(in_order) == F.col("place") - 1, F.lag("sequence").over(in_order))
+    return materialize(sequences.join(shared, "sequence").select(
+        "row", "doc_id", "start", "end", "first_word", "sequence", "paragraph",
+        F.coalesce(before, F.lit(0)).alias("previous")), "shared_places")
 
 
 def exact_passages(sequences: DataFrame, min_words: int) -> DataFrame:
@@ -162,16 +178,16 @@ def exact_passages(sequences: DataFrame, min_words: int) -> DataFrame:
     def one(name: str) -> F.Column:
         return F.min(name) == F.max(name)
 
-    known = sequences.groupBy("sequence").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"),
+    places = shared_places(sequences)
+    known = places.groupBy("sequence").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"),
         F.min("previous").alias("previous"), one("previous").alias("follows"),
-        (one("paragraph") & (F.min("paragraph") != 0)).alias("within"))
-    known = known.filter(~F.col("first.doc_id").eqNullSafe(F.col("last")) & ~F.col("within"))
+        (one("paragraph") & (F.min("paragraph") != 0)).alias("within")).filter("NOT within")
     before = known.select(F.col("sequence").alias("previous"), F.col("n").alias("n_before"))
     known = known.join(before, "previous", "left").select(
         "sequence", "first", (F.col("follows") & F.col("n").eqNullSafe(F.col("n_before"))).alias("follows"))
     run = F.sum(F.when(F.col("follows"), 0).otherwise(1)).over(Window.partitionBy("row").orderBy("first_word"))
-    return sequences.select("row", "doc_id", "start", "end", "first_word", "sequence").join(
+    return places.select("row", "doc_id", "start", "end", "first_word", "sequence").join(
         known, "sequence").withColumn("run", run).groupBy("row", "run").agg(
         F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"),
         (F.max("first_word") - F.min("first_word") + min_words).alias("n_words"),
@@ -211,7 +227,8 @@ def repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     alike = places.join(named, "paragraph").select(
         "doc_id", "start", "end", "n_words", "group_id",
         F.struct("doc_id", "start").eqNullSafe(F.col("first")).alias("stays"))
-    return alike.unionByName(exact_passages(passages.filter("sequence is not null"), min_words))
+    found = alike.unionByName(exact_passages(passages.filter("sequence is not null"), min_words))
+    return found.withColumns({c: F.col(c).cast("long") for c in ("start", "end", "n_words")})
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
