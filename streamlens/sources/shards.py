@@ -11,16 +11,18 @@ called with the source options.  A client has ``shards()``,
 ``latest(shard)`` (the newest sequence number, or -1 for an empty shard)
 and ``read(shard, after, upto)`` (records with ``after < seq <= upto``, as
 ``(sequence_number, arrival_epoch_ms, partition_key, data)``).
-``JsonLinesShardClient`` serves shards from local JSON-lines files.
+``JsonLinesShardClient`` serves shards from JSON-lines files in a shared folder.
 """
 
 from __future__ import annotations
 
 import importlib
 import json
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
+from urllib.parse import quote, unquote
+
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -97,20 +99,25 @@ def register(spark) -> None:
 
 
 class JsonLinesShardClient:
-    """Shards stored as ``<folder>/<shard>.jsonl`` files of
-    ``{"seq", "arrival" (epoch ms), "key", "data"}`` objects in sequence order."""
+    """Shards stored as JSON lines of ``{"seq", "arrival" (epoch ms), "key", "data"}`` objects.
+
+    A shard is a file ``<folder>/<shard>.jsonl``, or a folder ``<folder>/shard=<shard>`` of
+    files as Spark writes them.  Only one task's shard is open at a time.
+    """
 
     def __init__(self, options: dict) -> None:
-        self.folder = options["folder"]
+        self.folder = Path(options["folder"])
 
     def shards(self) -> list[str]:
-        return sorted(f[:-6] for f in os.listdir(self.folder) if f.endswith(".jsonl"))
+        return sorted([f.stem for f in self.folder.glob("*.jsonl")]
+                      + [unquote(f.name.removeprefix("shard=")) for f in self.folder.glob("shard=*")])
 
     def _records(self, shard: str):
-        with open(os.path.join(self.folder, f"{shard}.jsonl"), encoding="utf-8") as fh:
-            for line in fh:
-                if line.strip():
-                    yield json.loads(line)
+        file = self.folder / f"{shard}.jsonl"
+        files = [file] if file.exists() else (self.folder / f"shard={quote(shard)}").glob("part-*")
+        for path in files:
+            with path.open(encoding="utf-8") as lines:
+                yield from (json.loads(line) for line in lines if line.strip())
 
     def latest(self, shard: str) -> int:
         last = -1
@@ -121,7 +128,7 @@ class JsonLinesShardClient:
     def read(self, shard: str, after: int, upto: int):
         for rec in self._records(shard):
             if after < int(rec["seq"]) <= upto:
-                data = rec["data"]
+                data = rec.get("data")
                 yield (int(rec["seq"]), int(rec["arrival"]),
                        rec.get("key"),
                        None if data is None else bytes(data, "latin-1"))
