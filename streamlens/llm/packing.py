@@ -6,16 +6,20 @@ is a set of lengths that fits into one sequence.  The linear program "cover ever
 length with as few configurations as possible" is solved by multiplicative
 weights: a knapsack dynamic program finds the configurations that are worth most
 at the current weights, they take a share of what is not yet covered, and lengths
-that lag behind gain weight.  The fractional counts are then rounded up as far as
-pieces remain, and the few pieces left over go to the sequence they fit best.
+that lag behind gain weight.  The fractional counts are then rounded down and the
+pieces left over go to the sequence they fit best.  An approximate solution can use up
+the short pieces too early, so several shares of it are rounded and the one that ends
+with the fewest sequences is kept; it never needs more than best fit alone.
 
-The solution is a small table of slots per length.  Spark numbers the pieces of
+The solution is a table of slots per length, whose size depends on the number of
+lengths and not on the number of pieces.  Spark numbers the pieces of
 each length, and a piece's number leads to its slot.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 
@@ -31,6 +35,7 @@ from streamlens.session import materialize, ship_package
 
 CAPACITY = 2048
 ROUNDS = 12
+SHARES = (1, 0.5, 0.25, 0.1, 0)  # of the linear program's solution, tried in this order
 
 
 def price_configurations(value: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,44 +80,76 @@ def solve_configurations(counts: np.ndarray, capacity: int, rounds: int = ROUNDS
     return used
 
 
-def lay_out(counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> np.ndarray:
-    """Slots for all pieces: rows of (length, first rank, pieces per sequence, first sequence, first offset).
+def fit_rest(left: np.ndarray, ranks: np.ndarray, sequence: int, capacity: int) -> tuple[list[tuple], int]:
+    """Best fit for all pieces in ``left``, longest first, in runs instead of one by one.
 
-    Pieces of a length are ranked from 0; those from ``first rank`` on fill
-    ``pieces per sequence`` places side by side in each of consecutive sequences.
+    Sequences with equal room form runs.  Pieces of one length fill the run with the
+    least room that suffices, as many side by side as it takes, which is where best fit
+    would put them.  A run's room at least halves with each filling, and a length splits
+    few runs, so the number of slots depends on the number of lengths alone.  Returns the
+    slots and the number of sequences; ``ranks`` moves on.
     """
+    slots: list[tuple] = []
+    runs: dict[int, list[tuple[int, int]]] = {}  # room: (first sequence, sequences)
+    rooms: list[int] = []  # its keys in order
+
+    def add(room: int, first: int, size: int) -> None:
+        if room and size:
+            if room not in runs:
+                insort(rooms, room)
+                runs[room] = []
+            runs[room].append((first, size))
+
+    for x in map(int, np.flatnonzero(left)[::-1]):
+        n = int(left[x])
+        while n:
+            at = bisect_left(rooms, x)
+            if at < len(rooms):
+                room = rooms[at]
+                first, size = runs[room].pop()
+                if not runs[room]:
+                    del runs[room], rooms[at]
+            else:
+                room, first, size = capacity, sequence, -(-n // (capacity // x))
+                sequence += size
+            side = min(room // x, n)
+            filled = min(size, n // side)
+            slots.append((x, ranks[x], side, first, capacity - room))
+            ranks[x] += side * filled
+            n -= side * filled
+            add(room - side * x, first, filled)
+            add(room, first + filled, size - filled)
+    return slots, sequence
+
+
+def round_solution(used: dict[tuple[int, ...], float], counts: np.ndarray, capacity: int,
+                   share: float) -> tuple[list[tuple], int]:
+    """Slots and number of sequences if ``share`` of every configuration's uses, rounded down, is taken."""
     left, ranks = counts.copy(), np.zeros(capacity + 1, np.int64)
     slots, sequence = [], 0
-    for config, uses in sorted(solve_configurations(counts, capacity, rounds).items(), key=lambda x: (-x[1], x[0])):
-        need = Counter(config)
-        copies = min(int(np.ceil(uses)), *(int(left[x]) // n for x, n in need.items()))
-        if copies <= 0:
+    for config, uses in used.items():
+        copies = int(share * uses)
+        if not copies:
             continue
         offset = 0
-        for x, n in need.items():
+        for x, n in Counter(config).items():
             slots.append((x, ranks[x], n, sequence, offset))
             offset += n * x
             ranks[x] += copies * n
             left[x] -= copies * n
         sequence += copies
-    # Best fit for the rest, longest first: the open sequence with the least room that suffices.
-    room_of: list[list[int]] = [[] for _ in range(capacity + 1)]
-    has_room = bytearray(capacity + 1)
-    for x in np.flatnonzero(left)[::-1]:
-        x = int(x)
-        for _ in range(int(left[x])):
-            room = has_room.find(1, x)
-            if room < 0:
-                room, target = capacity, sequence
-                sequence += 1
-            else:
-                target = room_of[room].pop()
-                has_room[room] = bool(room_of[room])
-            slots.append((x, ranks[x], 1, target, capacity - room))
-            ranks[x] += 1
-            if room > x:
-                room_of[room - x].append(target)
-                has_room[room - x] = 1
+    rest, sequence = fit_rest(left, ranks, sequence, capacity)
+    return slots + rest, sequence
+
+
+def lay_out(counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> np.ndarray:
+    """Slots for all pieces: rows of (length, first rank, pieces per sequence, first sequence, first offset).
+
+    Pieces of a length are ranked from 0; those from ``first rank`` on fill
+    ``pieces per sequence`` places side by side in each of consecutive sequences.
+    """
+    used = solve_configurations(counts, capacity, rounds)
+    slots, _ = min((round_solution(used, counts, capacity, share) for share in SHARES), key=lambda found: found[1])
     return np.array(slots, np.int64).reshape(-1, 5)
 
 
