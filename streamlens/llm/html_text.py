@@ -1,29 +1,28 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  Every page's element tree is aligned by
-simple tree matching with a few reference pages of its host.  Nodes that align
-and hold the same text are constant and belong to the template; slots whose text
-varies are content.  An element that the markup itself names as the article keeps
-all of its text, because articles of one host may repeat each other, and elements
-that the markup names as menus, adverts, forms and the like are never content.
+Pages of one host share a template.  Every page's element tree is aligned by simple
+tree matching with a few reference pages of its host.  Nodes of a reference that hold
+the same text on most pages of the host are constant and form its template; what does
+not align with the template is content.  Elements that the markup names as menus,
+adverts, forms and the like are never content, and where it names the article, only
+that is.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.session import materialize, ship_package
 
 REFERENCES = 3  # reference pages per host
-MATCHED_CHILDREN = 200  # wider levels are aligned by position
+LEAST_PAGES = 3  # different pages of a host that must hold a text before it can be template
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody
@@ -124,49 +123,77 @@ def own_text(node: Node) -> str:
     return " ".join(" ".join(c for c in node.children if isinstance(c, str)).split())
 
 
-def skeleton(node: Node) -> tuple:
-    """(tag, own text, children) of what can be template: boilerplate, articles and markup inside blocks left out."""
-    return node.tag, own_text(node), [skeleton(c) for c in node.children
-                                      if isinstance(c, Node) and not is_boilerplate(c) and not is_article(c)]
-
-
-def match_trees(a: tuple, b: tuple, pairs: list) -> int:
-    """Simple tree matching: the largest number of nodes that align in order; ``pairs`` gets the aligned children."""
-    if a[0] != b[0]:
-        return 0
-    x, y = a[2], b[2]
-    if len(x) * len(y) > MATCHED_CHILDREN ** 2:
-        taken = [(i, i) for i in range(min(len(x), len(y))) if x[i][0] == y[i][0]]
-        inner = {t: [] for t in taken}
-        total = sum(match_trees(x[i], y[j], inner[i, j]) for i, j in taken)
-    else:
-        inner, weight = {}, [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-        for i in range(len(x)):
-            for j in range(len(y)):
-                inner[i, j] = []
-                w = match_trees(x[i], y[j], inner[i, j]) + (x[i][1] == y[j][1]) * (x[i][0] == y[j][0])
-                weight[i + 1][j + 1] = max(weight[i][j + 1], weight[i + 1][j], weight[i][j] + w)
-        taken, i, j = [], len(x), len(y)
-        while i and j:
-            if weight[i][j] == weight[i - 1][j]:
-                i -= 1
-            elif weight[i][j] == weight[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                taken.append((i, j))
-        total = weight[-1][-1]
-    pairs += [(i, j, inner[i, j]) for i, j in taken]
-    return total + 1
-
-
-def mark_template(node: Node, own: tuple, other: tuple, pairs: list, votes: dict[int, int]) -> None:
-    """Give a vote to every node whose aligned partner holds the same text."""
-    children = [c for c in node.children if isinstance(c, Node) and not is_boilerplate(c) and not is_article(c)]
-    for i, j, inner in pairs:
-        if own[2][i][1] and own[2][i][1] == other[2][j][1]:
-            votes[id(children[i])] = votes.get(id(children[i]), 0) + 1
-        mark_template(children[i], own[2][i], other[2][j], inner, votes)
+def skeleton(root: Node) -> tuple[list[tuple[int, str, str]], list[Node]]:
+    """(parent's number, tag, own text) of all nodes that can be template, parents first, and the nodes."""
+    rows, nodes, todo = [], [], [(-1, root)]
+    while todo:
+        parent, node = todo.pop()
+        todo += [(len(rows), c) for c in reversed(node.children) if isinstance(c, Node) and not is_boilerplate(c)]
+        rows.append((parent, node.tag, own_text(node)))
+        nodes.append(node)
+    return rows, nodes
+
+
+def branches(rows: list[tuple[int, str, str]], chosen: list[bool]) -> list[list[int]]:
+    """Children of every node, without the branches that hold no chosen node."""
+    wanted = list(chosen)
+    for i in range(len(rows) - 1, 0, -1):
+        wanted[rows[i][0]] |= wanted[i]
+    children: list[list[int]] = [[] for _ in rows]
+    for i in range(1, len(rows)):
+        if wanted[i]:
+            children[rows[i][0]].append(i)
+    return children
+
+
+def match_trees(a: list[tuple[int, str, str]], b: list[tuple[int, str, str]]) -> list[tuple[int, int]]:
+    """Simple tree matching: the pairs of nodes with equal text in an alignment that keeps parents and order.
+
+    A level is aligned so that most nodes below it match.  Branches without a text that
+    both trees hold can't add a pair and are left out first.  Levels are walked without
+    recursion, so trees can be of any depth.
+    """
+    common = {row[1:] for row in a if row[2]} & {row[1:] for row in b if row[2]}
+    if not common:
+        return []
+    below_a, below_b = (branches(rows, [row[1:] in common for row in rows]) for rows in (a, b))
+
+    def match(i: int, j: int) -> Generator[tuple[int, int], tuple[int, tuple], tuple[int, tuple]]:
+        """Matching nodes of two branches: their number, and the pairs as nested tuples."""
+        if a[i][1] != b[j][1]:
+            return 0, ()
+        x, y = below_a[i], below_b[j]
+        above: list[tuple[int, tuple]] = [(0, ())] * (len(y) + 1)
+        for p in x:
+            row = [(0, ())]
+            for k, q in enumerate(y):
+                n, pairs = yield p, q
+                best = max(above[k + 1], row[k], key=lambda found: found[0])
+                if n and above[k][0] + n > best[0]:
+                    best = above[k][0] + n, (above[k][1], pairs)
+                row.append(best)
+            above = row
+        n, pairs = above[-1]
+        same = bool(a[i][2]) and a[i][2] == b[j][2]
+        return n + 1 + same, (pairs, (i, j)) if same else pairs
+
+    calls, answer = [match(0, 0)], None
+    while calls:
+        try:
+            call = calls[-1].send(answer)
+            calls.append(match(*call))
+            answer = None
+        except StopIteration as done:
+            calls.pop()
+            answer = done.value
+    found, todo = [], [answer[1]]
+    while todo:
+        pairs = todo.pop()
+        if pairs and isinstance(pairs[0], int):
+            found.append(pairs)
+        else:
+            todo += pairs
+    return found
 
 
 def find_articles(node: Node) -> list[Node]:
@@ -223,56 +250,91 @@ def blocks_of(roots: list[Node], template: set[int]) -> list[str]:
     return blocks
 
 
-def extract_text(html: str | None, references: list[tuple]) -> tuple[str, int]:
-    """Main text of a page and its number of template nodes, given skeletons of other pages of its host."""
+def extract_text(html: str | None, templates: list[list[tuple[int, str, str]]]) -> tuple[str, int]:
+    """Main text of a page and its number of template nodes, given the templates of its host."""
     root = parse_page(html or "")
-    own = skeleton(root)
-    votes: dict[int, int] = {}
-    for other in references:
-        pairs: list = []
-        match_trees(own, other, pairs)
-        mark_template(root, own, other, pairs, votes)
-    template = {n for n, v in votes.items() if v > len(references) // 2}
-    return "\n".join(blocks_of(find_articles(root) or [root], template)), len(template)
+    rows, nodes = skeleton(root) if templates else ([], [])
+    constant = {id(nodes[i]) for template in templates for i, _ in match_trees(rows, template)}
+    return "\n".join(blocks_of(find_articles(root) or [root], constant)), len(constant)
 
 
-def extract_pages(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", html: str = "html",
-                  references: int = REFERENCES) -> DataFrame:
-    """One row per input row: page_id, url, text and n_template, the page's number of template nodes.
+TREE = "array<struct<parent: int, tag: string, text: string>>"
+
 
-    The references of a host are its pages with the smallest text hashes, found by
-    one pre-aggregated minimum per slot and reduced to their skeletons; a page is no
-    reference for itself or its exact copies.  Null pages give an empty text; pages
-    without a url or host share one template; a host's only page has no template
-    and is judged by its markup alone.  Repeated rows stay; other columns are
-    ignored and an empty table gives an empty result.
+def read_tree(tree: list[dict]) -> list[tuple[int, str, str]]:
+    return [(node["parent"], node["tag"], node["text"]) for node in tree]
+
+
+def induce_templates(rows: DataFrame, references: int, least_pages: int) -> DataFrame:
+    """Templates per host as trees, from rows of host, html and its hash.
+
+    The references of a host are its pages with the smallest hashes, found by one
+    pre-aggregated minimum per slot.  All pages are aligned with them, exact copies
+    count once, and only node numbers are shuffled.
     """
-    ship_package(pages.sparkSession)
-    host = F.coalesce(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1), F.lit(""))
-    rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"),
-                        host.alias("host"), F.xxhash64(html).alias("hash"))
     slots = rows.filter("html is not null").groupBy("host", F.pmod("hash", F.lit(references)).alias("slot")).agg(
-        F.min_by("html", "hash").alias("html"), F.min("hash").alias("hash"))
+        F.min_by("html", "hash").alias("html"))
 
     def reduce(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            trees = [json.dumps(skeleton(parse_page(h))) for h in frame["html"]]
-            yield frame[["host", "hash"]].assign(tree=trees)
+            trees = [[dict(zip(("parent", "tag", "text"), row)) for row in skeleton(parse_page(h))[0]] for h in frame["html"]]
+            yield frame[["host", "slot"]].assign(tree=trees)
 
     # Written, so that Spark knows its size: small tables are broadcast, large ones joined by a shuffle.
-    trees = materialize(slots.mapInPandas(reduce, "host string, hash bigint, tree string"), "templates")
-    shared = trees.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("hash", "tree"))).alias("trees"))
+    trees = materialize(slots.mapInPandas(reduce, f"host string, slot bigint, tree {TREE}"), "references")
+    shared = trees.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("slot", "tree"))).alias("trees"))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("slot", pa.int64()), ("node", pa.int32())]))
+        for batch in batches:
+            nodes = []
+            for page, found in zip(batch.column("html").to_pylist(), batch.column("trees")):
+                own = skeleton(parse_page(page))[0]
+                nodes.append([{"slot": t["slot"], "node": j} for t in found.as_py()
+                              for _, j in match_trees(own, read_tree(t["tree"]))])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("hash"), pa.array(nodes, kind)],
+                                             names=["host", "hash", "nodes"])
+
+    aligned = rows.filter("html is not null").join(shared, "host").select("host", "hash", "html", "trees").mapInArrow(
+        align, "host string, hash bigint, nodes array<struct<slot: bigint, node: int>>")
+    held = aligned.select("host", "hash", F.explode("nodes").alias("at")).distinct().groupBy("host", "at").agg(
+        F.count("*").alias("n"))
+    sizes = rows.filter("html is not null").groupBy("host").agg(F.count_distinct("hash").alias("pages"))
+    constant = held.join(sizes, "host").filter((2 * F.col("n") > F.col("pages")) & (F.col("n") >= least_pages)).groupBy(
+        "host", F.col("at.slot").alias("slot")).agg(F.collect_set("at.node").alias("nodes"))
+    # Varying nodes keep their place but lose their text, so only constant ones can match.
+    kept = F.transform("tree", lambda node, i: F.struct(
+        node["parent"].alias("parent"), node["tag"].alias("tag"),
+        F.when(F.array_contains("nodes", i), node["text"]).otherwise("").alias("text")))
+    return trees.join(constant, ["host", "slot"]).groupBy("host").agg(F.collect_list(kept).alias("templates"))
+
+
+def extract_pages(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", html: str = "html",
+                  references: int = REFERENCES, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """One row per input row: page_id, url, text and n_template, the page's number of template nodes.
+
+    Text is template if over half of a host's different pages, and at least
+    ``least_pages``, hold it at the same place.  Null pages give an empty text; pages
+    without a url or host share one template; pages of small hosts are judged by their
+    markup alone.  Repeated rows stay; other columns are ignored and an empty table gives
+    an empty result.
+    """
+    ship_package(pages.sparkSession)
+    host = F.coalesce(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1), F.lit(""))
+    rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"),
+                        host.alias("host"), F.xxhash64(html).alias("hash"))
+    templates = materialize(induce_templates(rows, references, least_pages), "templates")
     kinds = dict(rows.dtypes)
 
-    def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        read = lru_cache(maxsize=1000)(json.loads)
-        for frame in frames:
-            found = [extract_text(page, [read(t["tree"]) for t in (trees if trees is not None else ())
-                                         if t["hash"] != own])
-                     for page, own, trees in zip(frame["html"], frame["hash"], frame["trees"])]
-            yield frame[["page_id", "url"]].assign(text=[t for t, _ in found], n_template=[n for _, n in found])
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [extract_text(page, [read_tree(t) for t in trees.as_py() or ()])
+                     for page, trees in zip(batch.column("html").to_pylist(), batch.column("templates"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), pa.array([t for t, _ in found], pa.string()),
+                 pa.array([n for _, n in found], pa.int64())], names=["page_id", "url", "text", "n_template"])
 
-    return rows.join(shared, "host", "left").select("page_id", "url", "html", "hash", "trees").mapInPandas(
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "templates").mapInArrow(
         extract, f"page_id {kinds['page_id']}, url string, text string, n_template bigint")
 
 
