@@ -280,9 +280,10 @@ def induce_templates(rows: DataFrame, references: int, least_pages: int) -> Data
             trees = [[dict(zip(("parent", "tag", "text"), row)) for row in skeleton(parse_page(h))[0]] for h in frame["html"]]
             yield frame[["host", "slot"]].assign(tree=trees)
 
-    # Written, so that Spark knows its size: small tables are broadcast, large ones joined by a shuffle.
-    trees = materialize(slots.mapInPandas(reduce, f"host string, slot bigint, tree {TREE}"), "references")
-    shared = trees.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("slot", "tree"))).alias("trees"))
+    # Written, so that Spark knows its size: a small table is broadcast, and the join with a large one has plain
+    # shuffles on both sides, which adaptive execution can split where one host holds many pages.
+    shared = materialize(slots.mapInPandas(reduce, f"host string, slot bigint, tree {TREE}").groupBy("host").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "tree"))).alias("trees")), "references")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("slot", pa.int64()), ("node", pa.int32())]))
@@ -306,6 +307,7 @@ def induce_templates(rows: DataFrame, references: int, least_pages: int) -> Data
     kept = F.transform("tree", lambda node, i: F.struct(
         node["parent"].alias("parent"), node["tag"].alias("tag"),
         F.when(F.array_contains("nodes", i), node["text"]).otherwise("").alias("text")))
+    trees = shared.select("host", F.inline("trees"))
     return trees.join(constant, ["host", "slot"]).groupBy("host").agg(F.collect_list(kept).alias("templates"))
 
 
