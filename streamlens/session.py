@@ -15,6 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Frees the shuffle files of a query when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Settings every job relies on: UTC for the few calendar operations, adaptive
 # execution for partition coalescing and skew splitting.
 DEFAULT_CONF = {
@@ -82,11 +85,19 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     a scalar, a size check and the main plan), so the raw input is scanned
     once.  Unlike an eager ``checkpoint()``, which runs the plan a second time
     to write it unless it is cached, this is a single job, and the written
-    table survives the loss of executors.
+    table survives the loss of executors.  Nothing reads the step's shuffle
+    files once the table is there, so they are freed at once and a job of
+    many steps holds the files of one step at a time.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
