@@ -159,8 +159,9 @@ def shared_places(sequences: DataFrame) -> DataFrame:
     sequence before isn't shared.
     """
     unnamed = F.bool_or(F.col("doc_id").isNull())
-    shared = sequences.groupBy("sequence").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), unnamed.alias(
-        "unnamed")).filter("low <> high OR (unnamed AND high IS NOT NULL)").select("sequence")
+    shared = materialize(sequences.groupBy("sequence").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), unnamed.alias("unnamed")).filter(
+        "low <> high OR (unnamed AND high IS NOT NULL)").select("sequence"), "shared_sequences")
     in_order = Window.partitionBy("row").orderBy("place")
     before = F.when(F.lag("place").over(in_order) == F.col("place") - 1, F.lag("sequence").over(in_order))
     return materialize(sequences.join(shared, "sequence").select(
@@ -214,6 +215,8 @@ def repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     places = passages.filter("n_words is not null")
     distinct = places.groupBy("paragraph").agg(F.first("bands").alias("bands"))
     rows = distinct.select("paragraph", F.posexplode("bands").alias("band", "bucket"))
+    collided = rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    rows = materialize(rows.join(collided, ["band", "bucket"]), "collisions")
     details = places.groupBy("paragraph").agg(F.first("shingles").alias("shingles"))
     links = link_shards(rows, ["band", "bucket"], "paragraph", lambda part: similar_groups(
         [np.frombuffer(s, np.uint32) for s in part["shingles"]], part["inner"], similarity), BUCKET_SIZE, details)
