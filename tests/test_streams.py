@@ -174,6 +174,14 @@ def test_replay_one_file_per_batch_matches_backfill_table(spark):
     assert interactions.BackfillReport(f"{work}/r").total_after(spark, 3) == table.agg(F.sum("rows")).first()[0]
 
 
+def test_replay_knows_the_running_total_without_reading_its_reports(spark):
+    report = interactions.BackfillReport(f"{scratch()}/r")
+    for i, rows in enumerate([3, 4]):
+        frame = interaction_frame([(1, "RT")] * rows, f"f{i}", T0)
+        report(spark.createDataFrame(frame, SCHEMAS["interactions"]), i)
+        assert report.totals == {i: [3, 7][i]}
+
+
 def test_csv_stream_with_declared_schema(spark):
     src, work = scratch(), scratch()
     with open(os.path.join(src, "a.csv"), "w") as fh:
