@@ -1,19 +1,24 @@
 """Per-key running counts kept as streaming state, emitted every bucket and
 evicted by an event-time timer after a number of idle buckets.
 
-``idle_state_stream`` groups a stream by key and runs ``applyInPandasWithState``
-with event-time timeouts.  A bucket is final once the watermark passes its
-end; for every final bucket the key's count so far is emitted while the key
-is in state.  After a final bucket with no rows, a key with no rows in the
-last ``idle_buckets`` buckets is removed; a later row starts it again from
-zero.  The timer is set to the end of the next bucket, so idle keys are
-emitted and evicted even when no new rows arrive for them.
+``idle_state_stream`` runs ``applyInPandasWithState`` with event-time timeouts.
+A bucket is final once the watermark passes its end; for every final bucket the
+key's count so far is emitted while the key is in state.  After a final bucket
+with no rows, a key with no rows in the last ``idle_buckets`` buckets is removed;
+a later row starts it again from zero.
+
+Every key in state has a row to emit in every bucket, and a call of the function
+costs far more than the row.  So keys are dealt over groups: a group's state holds
+each of its keys, and one timer, set to the end of the next bucket, serves them all
+when no new rows arrive.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,74 +28,73 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from streamlens.operators.windows import seconds_of
 from streamlens.session import ship_package
 
-OUTPUT_SCHEMA = "bucket_start timestamp, user_id bigint, n bigint"
-# n: running count; active: last bucket with rows; emitted: last final bucket
-# handled; pending: not yet final buckets and their counts, as "b:c,b:c".
-STATE_SCHEMA = "n bigint, active bigint, emitted bigint, pending string"
-
-
-def _decode(pending: str) -> dict[int, int]:
-    return {int(b): int(c) for b, c in (p.split(":") for p in pending.split(",") if p)}
-
-
-def _encode(pending: dict[int, int]) -> str:
-    return ",".join(f"{b}:{c}" for b, c in sorted(pending.items()))
+OUTPUT_SCHEMA = "bucket bigint, user_id bigint, n bigint"
+# Per key of the group, as JSON: the key, its running count, the last bucket with rows, the
+# last final bucket handled, and the not yet final buckets with their counts.
+STATE_SCHEMA = "keys string"
+KEY_GROUPS = 64
+
+
+def close_buckets(key: list, last_final: int, idle_buckets: int) -> tuple[list, list[tuple[int, int]]]:
+    """Take one key past every bucket up to ``last_final``; return its new state and the counts to emit."""
+    n, active, emitted, pending = key
+    if emitted is not None:
+        start = emitted + 1
+    elif pending:
+        start = min(pending)
+    else:
+        start = last_final + 1
+    rows = []
+    b = start
+    while b <= last_final:
+        if b in pending:
+            n = (n or 0) + pending.pop(b)
+            active = b
+        elif n is None:
+            upcoming = [p for p in pending if p <= last_final]
+            if not upcoming:
+                break
+            b = min(upcoming)
+            continue
+        elif b - active >= idle_buckets:
+            n, active = None, None
+            continue
+        rows.append((b, n))
+        b += 1
+    if last_final >= start:
+        emitted = last_final
+    return [n, active, emitted, pending], rows
 
 
 def make_idle_state_updater(bucket_s: int, idle_buckets: int):
     bucket_ms = bucket_s * 1000
 
-    def update(key: tuple, batches: Iterator[pd.DataFrame],
+    def update(_group: tuple, batches: Iterator[pd.DataFrame],
                state: GroupState) -> Iterator[pd.DataFrame]:
-        (user,) = key
+        keys = {}
         if state.exists:
-            n, active, emitted, pending_text = state.get
-            n = None if n is None or n < 0 else int(n)
-            pending = _decode(pending_text or "")
-        else:
-            n, active, emitted, pending = None, None, None, {}
+            for user, n, active, emitted, pending in json.loads(state.get[0]):
+                keys[user] = [n, active, emitted, dict(pending)]
         for batch in batches:
-            for b, c in batch.groupby("bucket")["n"].sum().items():
+            for user, b, c in zip(batch["user_id"].tolist(), batch["bucket"].tolist(), batch["n"].tolist()):
+                _, _, emitted, pending = keys.setdefault(user, [None, None, None, {}])
                 if emitted is None or b > emitted:
-                    pending[int(b)] = pending.get(int(b), 0) + int(c)
-        watermark = state.getCurrentWatermarkMs()
-        last_final = watermark // bucket_ms - 1
-        if emitted is not None:
-            start = emitted + 1
-        elif pending:
-            start = min(pending)
-        else:
-            start = last_final + 1
-        rows = []
-        b = start
-        while b <= last_final:
-            if b in pending:
-                n = (n or 0) + pending.pop(b)
-                active = b
-            elif n is None:
-                upcoming = [p for p in pending if p <= last_final]
-                if not upcoming:
-                    break
-                b = min(upcoming)
-                continue
-            elif b - active >= idle_buckets:
-                n, active = None, None
-                continue
-            rows.append((b, n))
-            b += 1
-        if last_final >= start:
-            emitted = last_final
-        if n is None and not pending:
+                    pending[b] = pending.get(b, 0) + c
+        last_final = state.getCurrentWatermarkMs() // bucket_ms - 1
+        kept, rows, ends = [], [], []
+        for user, key in keys.items():
+            (n, active, emitted, pending), counts = close_buckets(key, last_final, idle_buckets)
+            rows.extend((b, user, c) for b, c in counts)
+            if n is not None or pending:
+                kept.append([user, n, active, emitted, list(pending.items())])
+                ends.append(emitted + 2 if emitted is not None else min(pending) + 1)
+        if kept:
+            state.update((json.dumps(kept),))
+            state.setTimeoutTimestamp(min(ends) * bucket_ms)
+        elif state.exists:
             state.remove()
-        else:
-            state.update((n if n is not None else -1, active, emitted, _encode(pending)))
-            next_end = (emitted + 2) if emitted is not None else (min(pending) + 1)
-            state.setTimeoutTimestamp(next_end * bucket_ms)
         if rows:
-            yield pd.DataFrame({
-                "bucket_start": pd.to_datetime([b * bucket_ms for b, _ in rows], unit="ms", utc=True),
-                "user_id": [user] * len(rows),
-                "n": [c for _, c in rows]})
+            yield pd.DataFrame(np.array(rows, dtype="int64"), columns=["bucket", "user_id", "n"])
 
     return update
 
@@ -119,9 +123,11 @@ def idle_state_stream(rows: DataFrame, key: str = "user_a", ts: str = "ts",
         F.floor(F.unix_millis(ts) / bucket_ms).cast("bigint").alias("bucket"))
     counts = events.mapInArrow(count_per_batch, f"user_id {kind}, bucket bigint, ts timestamp, n bigint").withWatermark(
         "ts", delay)
-    return counts.groupBy("user_id").applyInPandasWithState(
+    grouped = counts.withColumn("key_group", F.pmod(F.xxhash64("user_id"), F.lit(KEY_GROUPS)))
+    final = grouped.groupBy("key_group").applyInPandasWithState(
         make_idle_state_updater(seconds_of(bucket), idle_buckets), OUTPUT_SCHEMA, STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
+    return final.select(F.timestamp_millis(F.col("bucket") * bucket_ms).alias("bucket_start"), "user_id", "n")
 
 
 WINDOW_COUNT_SCHEMA = "window_start_ms bigint, interaction string, n bigint"

@@ -18,6 +18,7 @@ from streamlens.sources.tables import SCHEMAS, read_table, stream_csv_files
 from streamlens.streaming import sinks
 from streamlens.streaming.live_view import start_live_view
 from streamlens.streaming.runner import run_until_done
+from streamlens.streaming.state import make_idle_state_updater
 from tests.conftest import folder
 
 UTC = dt.timezone.utc
@@ -337,3 +338,40 @@ def test_late_dropping_stream_follows_the_batch_watermark_rule(spark):
     # only the window of the last row is still open when the input ends
     last = max(w for w, _, _ in expected)
     assert streamed == {e for e in expected if e[0] != last}
+
+
+class HeldState:
+    """The state of one group, held in memory, with a watermark set by the test."""
+
+    def __init__(self) -> None:
+        self.get, self.timer, self.watermark = None, None, 0
+
+    @property
+    def exists(self) -> bool:
+        return self.get is not None
+
+    def getCurrentWatermarkMs(self) -> int:
+        return self.watermark
+
+    def update(self, value: tuple) -> None:
+        self.get = value
+
+    def remove(self) -> None:
+        self.get = None
+
+    def setTimeoutTimestamp(self, timer: int) -> None:
+        self.timer = timer
+
+
+def test_one_call_serves_every_idle_state_key_of_a_group():
+    update, state = make_idle_state_updater(3600, 3), HeldState()
+    counts = pd.DataFrame({"user_id": [1, 2, 2], "bucket": [0, 0, 1], "n": [5, 1, 2]})
+    assert list(update((0,), iter([counts]), state)) == []
+    assert state.timer == 3600_000
+    closed = []
+    for hour in range(1, 7):
+        state.watermark = hour * 3600_000
+        closed += [tuple(r) for frame in update((0,), iter([]), state) for r in frame.to_numpy().tolist()]
+        assert state.timer > state.watermark or not state.exists
+    assert sorted(closed) == [(0, 1, 5), (0, 2, 1), (1, 1, 5), (1, 2, 3), (2, 1, 5), (2, 2, 3), (3, 2, 3)]
+    assert not state.exists
