@@ -37,7 +37,7 @@ from streamlens.sources.tables import (
     with_arrival_time,
 )
 from streamlens.streaming import sinks
-from streamlens.streaming.runner import run_until_done
+from streamlens.streaming.runner import run_until_done, run_with_state
 
 INGEST_COLUMNS = ["log_file", "line_no", "ip", "client_identd", "user_id", "date_time_string",
                   "method", "endpoint", "protocol", "response_code", "content_size", "ts"]
@@ -123,8 +123,8 @@ def follow_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = new_work_dir(spark, "log_arrival_lag")
     lines = with_arrival_time(stream_text_files(spark, folder, DEFAULT_FILES_PER_TRIGGER, line_sep="\n"))
-    run_until_done(sinks.to_batch_folders(log_arrival_lag(lines, "value"), f"{work}/hours", f"{work}/checkpoint",
-                                          output_mode="update"))
+    run_with_state(spark, sinks.to_batch_folders(log_arrival_lag(lines, "value"), f"{work}/hours", f"{work}/checkpoint",
+                                                 output_mode="update"))
     return sinks.read_latest_per_key(spark, f"{work}/hours", ["bucket_start"])
 
 
@@ -268,8 +268,8 @@ def run_response_code_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep per-status counts as checkpointed streaming state; return the final counts."""
     work = new_work_dir(spark, "response_code_totals")
     counts = response_code_totals(parsed_requests(stream_table(spark, folder, "access_log")))
-    run_until_done(sinks.to_batch_folders(counts, f"{work}/history", f"{work}/checkpoint",
-                                          output_mode="update"))
+    run_with_state(spark, sinks.to_batch_folders(counts, f"{work}/history", f"{work}/checkpoint",
+                                                 output_mode="update"))
     return sinks.read_latest_per_key(spark, f"{work}/history", ["response_code"])
 
 
@@ -287,8 +287,8 @@ def run_request_count_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = new_work_dir(spark, "request_count_history")
     counts = request_counts_per_hour(parsed_requests(stream_table(spark, folder, "access_log")))
-    run_until_done(sinks.to_batch_folders(counts, f"{work}/history", f"{work}/checkpoint",
-                                          output_mode="update", stamp=True))
+    run_with_state(spark, sinks.to_batch_folders(counts, f"{work}/history", f"{work}/checkpoint",
+                                                 output_mode="update", stamp=True))
     return (sinks.read_latest_per_key(spark, f"{work}/history", ["bucket_start"])
             .select("bucket_start", "requests"))
 

@@ -17,7 +17,7 @@ from streamlens.session import new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
 from streamlens.streaming.keyed_table import KeyedTable
-from streamlens.streaming.runner import run_until_done
+from streamlens.streaming.runner import run_with_state
 
 TEXT_TOPIC = "text-lines"
 ACTION_TOPIC = "user-actions"
@@ -50,8 +50,8 @@ def run_kafka_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = new_work_dir(spark, "kafka_word_count")
     counts = kafka_word_count(stream_table(spark, folder, "broker_records"))
-    run_until_done(sinks.to_batch_folders(counts, f"{work}/history", f"{work}/checkpoint",
-                                          output_mode="update"))
+    run_with_state(spark, sinks.to_batch_folders(counts, f"{work}/history", f"{work}/checkpoint",
+                                                 output_mode="update"))
     return sinks.read_latest_per_key(spark, f"{work}/history", ["bucket_start", "word"])
 
 

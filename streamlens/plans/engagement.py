@@ -14,7 +14,7 @@ from streamlens.functions.messages import messages_with_text
 from streamlens.session import new_work_dir
 from streamlens.sources.tables import read_table
 from streamlens.streaming import sinks
-from streamlens.streaming.runner import run_until_done
+from streamlens.streaming.runner import run_with_state
 
 JOINS = ("inner", "left", "right", "full")
 
@@ -46,8 +46,8 @@ def join_streams(messages: DataFrame, interactions: DataFrame, how: str = "full"
     """Join two streams until their stored files are read; return the hours closed so far."""
     spark = messages.sparkSession
     work = new_work_dir(spark, "message_interaction_join")
-    run_until_done(sinks.to_batch_folders(message_interaction_join(messages, interactions, how, delay),
-                                          f"{work}/hours", f"{work}/checkpoint"))
+    run_with_state(spark, sinks.to_batch_folders(message_interaction_join(messages, interactions, how, delay),
+                                                 f"{work}/hours", f"{work}/checkpoint"))
     return sinks.read_batches(spark, f"{work}/hours")
 
 

@@ -15,7 +15,7 @@ from streamlens.operators.windows import bucket_start
 from streamlens.session import new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
-from streamlens.streaming.runner import run_until_done
+from streamlens.streaming.runner import run_with_state
 
 HOUR = 3600
 # Values added to every hour by ``bucket_values_with_fixed``.
@@ -48,8 +48,8 @@ def run_running_residue_histogram(spark: SparkSession, folder: str) -> DataFrame
     """The running histogram kept as checkpointed streaming state."""
     work = new_work_dir(spark, "running_residue_histogram")
     counts = running_residue_histogram(stream_table(spark, folder, "number_lines"))
-    run_until_done(sinks.to_batch_folders(counts, f"{work}/history", f"{work}/checkpoint",
-                                          output_mode="update"))
+    run_with_state(spark, sinks.to_batch_folders(counts, f"{work}/history", f"{work}/checkpoint",
+                                                 output_mode="update"))
     return sinks.read_latest_per_key(spark, f"{work}/history", ["r"])
 
 

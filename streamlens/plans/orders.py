@@ -16,7 +16,7 @@ from streamlens.operators.windows import Agg, bucket_start, sliding_aggregate
 from streamlens.session import new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
-from streamlens.streaming.runner import run_until_done
+from streamlens.streaming.runner import run_until_done, run_with_state
 
 ORDER_COLUMNS = ["order_time", "order_id", "customer_id", "qty", "price", "side"]
 TABLE_COLUMNS = ["order_id", "customer_id", "order_ts", "qty", "price", "side"]
@@ -134,8 +134,8 @@ def side_counts_stream(stream: DataFrame) -> DataFrame:
     """Side counts of an order stream in complete output mode; return the final counts."""
     spark = stream.sparkSession
     work = new_work_dir(spark, "buy_sell_counts")
-    run_until_done(sinks.to_batch_folders(buy_sell_counts(stream), f"{work}/snapshots",
-                                          f"{work}/checkpoint", output_mode="complete"))
+    run_with_state(spark, sinks.to_batch_folders(buy_sell_counts(stream), f"{work}/snapshots",
+                                                 f"{work}/checkpoint", output_mode="complete"))
     return sinks.read_latest_batch(spark, f"{work}/snapshots")
 
 

@@ -101,6 +101,23 @@ def test_joined_streams_equal_the_joined_tables(spark, how):
                                                            or how in ("inner", "right") and v[1] is None)}
 
 
+def test_joined_streams_keep_no_more_state_parts_than_cores(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="streamlens-parts-")
+    monkeypatch.setattr(engagement, "new_work_dir", lambda *_: work)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        left = file_stream(spark, "messages", [[message(1, 10, 1, user=1)], [message(2, 3 * 86400, 2, user=0)]])
+        right = file_stream(spark, "interactions", [[reaction(1, 5)], [reaction(0, 3 * 86400)]])
+        rows = engagement.join_streams(left, right).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "13"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r["user_id"], r["posts"], r["reactions"]) for r in rows] == [(1, 1, 1)]
+    parts = [p for p in os.listdir(f"{work}/checkpoint/state/0") if p.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
+
+
 def test_visits_end_after_more_than_half_an_hour(spark):
     late = 86400 - 600
     visits = {"a": [(0, 1), (1800, 2), (3600, None)], "b": [(0, None), (1801, None)], "c": [(late, 5), (late + 1700, 6), (late + 1700, 6)]}
