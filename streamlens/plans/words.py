@@ -27,7 +27,7 @@ from streamlens.operators.windows import Agg, bucket_start, sliding_aggregate
 from streamlens.session import new_work_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import sinks
-from streamlens.streaming.runner import run_until_done
+from streamlens.streaming.runner import run_until_done, run_with_state, start_with_state
 
 HOUR = 3600
 
@@ -74,16 +74,16 @@ def run_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly word counts from a file stream of the inbox lines."""
     work = new_work_dir(spark, "word_count")
     counts = word_count(stream_table(spark, folder, "text_lines"))
-    run_until_done(sinks.to_batch_folders(counts, f"{work}/history", f"{work}/checkpoint",
-                                          output_mode="update"))
+    run_with_state(spark, sinks.to_batch_folders(counts, f"{work}/history", f"{work}/checkpoint",
+                                                 output_mode="update"))
     return sinks.read_latest_per_key(spark, f"{work}/history", ["bucket_start", "word"])
 
 
 def run_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts kept as checkpointed streaming state."""
     work = new_work_dir(spark, "running_word_count")
-    run_until_done(start_running_word_count(stream_table(spark, folder, "text_lines"),
-                                            f"{work}/history", f"{work}/checkpoint"))
+    run_with_state(spark, start_running_word_count(stream_table(spark, folder, "text_lines"),
+                                                   f"{work}/history", f"{work}/checkpoint"))
     return sinks.read_latest_per_key(spark, f"{work}/history", ["word"])
 
 
@@ -105,7 +105,7 @@ def restartable_word_count(spark: SparkSession, source_folder: str, work: str,
     first = start_running_word_count(source(first_run_files), history, checkpoint)
     # The first micro-batch starts at once; the long interval keeps a second
     # one from starting before the query is stopped.
-    query = first.trigger(processingTime="1 hour").start()
+    query = start_with_state(spark, first.trigger(processingTime="1 hour"))
     try:
         while query.exception() is None and not any(
                 p.get("numInputRows", 0) > 0 for p in query.recentProgress):
@@ -113,7 +113,7 @@ def restartable_word_count(spark: SparkSession, source_folder: str, work: str,
     finally:
         query.stop()
     first_summary = {"query_id": str(query.id), "run_id": str(query.runId)}
-    second = run_until_done(start_running_word_count(source(1 << 20), history, checkpoint))
+    second = run_with_state(spark, start_running_word_count(source(1 << 20), history, checkpoint))
     counts = sinks.read_latest_per_key(spark, history, ["word"])
     return counts, first_summary, second
 
@@ -133,8 +133,8 @@ def run_windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = new_work_dir(spark, "windowed_word_count")
     counts = windowed_word_count(stream_table(spark, folder, "text_lines"), "5 minutes")
-    run_until_done(sinks.to_batch_folders(counts, f"{work}/snapshots", f"{work}/checkpoint",
-                                          output_mode="complete"))
+    run_with_state(spark, sinks.to_batch_folders(counts, f"{work}/snapshots", f"{work}/checkpoint",
+                                                 output_mode="complete"))
     return sinks.read_latest_batch(spark, f"{work}/snapshots")
 
 

@@ -122,6 +122,21 @@ def test_restartable_word_count_two_runs_equal_one(spark):
     assert first["query_id"] == second.query_id
 
 
+def test_restartable_word_count_keeps_no_more_state_parts_than_cores(spark):
+    src, work = scratch(), scratch()
+    frames = [pd.DataFrame([{"src_file": f"f{i}", "line_no": 1, "arrived_at": T0, "value": "a b"}]) for i in range(2)]
+    write_files(src, frames, LINES_ARROW)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        counts, _first, _second = words.restartable_word_count(spark, src, work, first_run_files=1)
+        assert {r["word"]: r["n"] for r in counts.collect()} == {"a": 2, "b": 2}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in os.listdir(f"{work}/checkpoint/state/0") if p.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
+
+
 def test_retried_batch_replaces_its_rows(spark):
     work = scratch()
     df = spark.createDataFrame([(1, "a")], "k int, v string")
