@@ -48,29 +48,30 @@ def is_valid(df: DataFrame) -> F.Column:
                       & F.col("ts").isNotNull() & F.col("interaction").isin(*CODES), F.lit(False))
 
 
-def ingest_batch(batch: DataFrame, valid_path: str, quarantine_path: str, batch_id: int) -> None:
-    """Write the valid rows of a micro-batch to Parquet and the rest to quarantine."""
-    checked = batch.withColumn("_valid", is_valid(batch)).persist()
-    try:
-        sinks.write_batch(checked.where("_valid").select(*VALID_COLUMNS), valid_path, batch_id)
-        sinks.write_batch(checked.where(~F.col("_valid")).drop("_valid"), quarantine_path, batch_id)
-    finally:
-        checked.unpersist()
+def ingest_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write the valid rows of a micro-batch to one Parquet folder and the rest to quarantine."""
+    outcome = F.when(is_valid(batch), "valid").otherwise("quarantine")
+    sinks.write_batch_split(batch.withColumn("outcome", outcome), path, batch_id, "outcome")
+
+
+def read_ingested(spark: SparkSession, path: str, outcome: str = "valid") -> DataFrame:
+    """The rows that ``ingest_batch`` wrote as ``valid`` or as ``quarantine``, with all columns."""
+    rows = sinks.read_batches(spark, path, f"{SCHEMAS['interactions']}, outcome string")
+    return rows.where(F.col("outcome") == outcome).select(*RAW_COLUMNS)
 
 
 def ingest_stream(stream: DataFrame) -> DataFrame:
     """Run the ingest over an interaction stream (Parquet or CSV files) until
     the stored files are processed; return the valid rows written.
 
-    Valid rows go to ``<work>/valid``, the others to ``<work>/quarantine``;
-    the checkpoint makes a restart read each file once.
+    Each micro-batch has a folder ``outcome=valid`` and one ``outcome=quarantine`` below
+    ``<work>/rows``; the checkpoint makes a restart read each file once.
     """
     spark = stream.sparkSession
     work = new_work_dir(spark, "interaction_ingest")
-    valid, quarantine = f"{work}/valid", f"{work}/quarantine"
     run_until_done(stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-                   .foreachBatch(lambda df, bid: ingest_batch(df, valid, quarantine, bid)))
-    return sinks.read_batches(spark, valid).select(*VALID_COLUMNS)
+                   .foreachBatch(lambda df, bid: ingest_batch(df, f"{work}/rows", bid)))
+    return read_ingested(spark, f"{work}/rows").select(*VALID_COLUMNS)
 
 
 def run_interaction_ingest(spark: SparkSession, folder: str) -> DataFrame:

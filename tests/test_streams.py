@@ -137,6 +137,22 @@ def test_restartable_word_count_keeps_no_more_state_parts_than_cores(spark):
     assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
 
 
+def test_csv_interactions_are_valid_or_quarantined(spark):
+    src, work = scratch(), scratch()
+    landed = "2031-03-02T01:00:00.000000Z"
+    times = ["2031-03-02T00:00:00.000001Z", "2031-03-02T02:00:00.000001+02:00", "2031-03-02", "2031", "2031-02-30T00:00:00.000000Z", "", '""']
+    with open(f"{src}/a.csv", "w") as out:
+        out.writelines(f"{i},1,{t},RT,f,{landed}\n" for i, t in enumerate(times))
+        out.write(f"90,1,{times[0]}, RT,f,{landed}\n")
+    stream = stream_csv_files(spark, src, SCHEMAS["interactions"])
+    run_until_done(stream.writeStream.option("checkpointLocation", f"{work}/cp")
+                   .foreachBatch(lambda df, bid: interactions.ingest_batch(df, f"{work}/rows", bid)))
+    valid, rest = (interactions.read_ingested(spark, f"{work}/rows", k).collect() for k in ("valid", "quarantine"))
+    assert sorted((r["user_a"], r["ts"].microsecond, r["ts"] == valid[0]["ts"]) for r in valid) == [(0, 1, True), (1, 1, True)]
+    assert sorted((r["user_a"], r["ts"] is None, r["interaction"]) for r in rest) == [(i, True, "RT") for i in range(2, 7)] + [(90, False, " RT")]
+    assert all(r["arrived_at"] is not None for r in [*valid, *rest])
+
+
 def test_retried_batch_replaces_its_rows(spark):
     work = scratch()
     df = spark.createDataFrame([(1, "a")], "k int, v string")
