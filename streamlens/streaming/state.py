@@ -15,8 +15,10 @@ when no new rows arrive.
 
 from __future__ import annotations
 
+import gc
 import json
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -66,11 +68,24 @@ def close_buckets(key: list, last_final: int, idle_buckets: int) -> tuple[list,
     return [n, active, emitted, pending], rows
 
 
+@cache
+def freeze_loaded_modules() -> None:
+    """Exempt everything loaded so far from garbage collection, once per process.
+
+    A Python worker of Spark collects garbage after every task.  Each micro-batch starts
+    two short tasks per part of the state, and walking pandas and the other loaded modules
+    takes longer than their own work.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def make_idle_state_updater(bucket_s: int, idle_buckets: int):
     bucket_ms = bucket_s * 1000
 
     def update(_group: tuple, batches: Iterator[pd.DataFrame],
                state: GroupState) -> Iterator[pd.DataFrame]:
+        freeze_loaded_modules()
         keys = {}
         if state.exists:
             for user, n, active, emitted, pending in json.loads(state.get[0]):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gc
 import json
 import os
 import tempfile
@@ -18,7 +19,7 @@ from streamlens.sources.tables import SCHEMAS, read_table, stream_csv_files
 from streamlens.streaming import sinks
 from streamlens.streaming.live_view import start_live_view
 from streamlens.streaming.runner import run_until_done
-from streamlens.streaming.state import make_idle_state_updater
+from streamlens.streaming.state import freeze_loaded_modules, make_idle_state_updater
 from tests.conftest import folder
 
 UTC = dt.timezone.utc
@@ -406,3 +407,18 @@ def test_one_call_serves_every_idle_state_key_of_a_group():
         assert state.timer > state.watermark or not state.exists
     assert sorted(closed) == [(0, 1, 5), (0, 2, 1), (1, 1, 5), (1, 2, 3), (2, 1, 5), (2, 2, 3), (3, 2, 3)]
     assert not state.exists
+
+
+def test_idle_state_keeps_loaded_modules_out_of_garbage_collection():
+    freeze_loaded_modules.cache_clear()
+    gc.unfreeze()
+    update = make_idle_state_updater(3600, 3)
+    try:
+        assert list(update((0,), iter([]), HeldState())) == []
+        frozen = gc.get_freeze_count()
+        assert frozen > 0
+        later = [[] for _ in range(1000)]
+        assert list(update((1,), iter([]), HeldState())) == []
+        assert gc.get_freeze_count() <= frozen and gc.is_tracked(later[0])
+    finally:
+        gc.unfreeze()
