@@ -54,3 +54,9 @@ def test_small_lookups_are_broadcast(spark):
 def test_stream_join_of_keyed_counts_is_one_aggregation(spark):
     plan = plan_of(interactions.run_retweet_mention_full(spark, folder("sf0.001")))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_windowed_join_reads_once_and_sums_over_each_users_buckets(spark):
+    plan = plan_of(interactions.run_windowed_stream_join(spark, folder("sf0.001")))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+    assert plan.count("HashAggregate") == 2 and plan.count("Window ") == 1 and plan.count("Sort ") == 1, plan

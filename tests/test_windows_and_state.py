@@ -129,6 +129,25 @@ def test_windowed_stream_join_counts_short_and_long_windows(spark):
     assert got == want
 
 
+def test_windowed_stream_join_equals_a_plain_count(spark):
+    r = random.Random(8)
+    users = [1, 2, 3, None]
+    rows = [(r.choice(users), r.choice(users), r.choice([None, ts(r.randrange(-40_000, 40_000, 300))]) if r.random() < 0.1
+             else ts(r.randrange(-40_000, 40_000, 300)), r.choice(["RT", "MT", "RE", "rt", None])) for _ in range(150)]
+    rows += rows[:40]
+    df = spark.createDataFrame(rows, "user_a long, user_b long, ts timestamp, interaction string")
+    joined = interactions.windowed_stream_join(df)
+    want = set()
+    for end in range(-42_000, 54_000, 600):
+        for user in (1, 2, 3):
+            short = sum(1 for a, _, t, code in rows if t and code == "RT" and a == user and end - 2400 <= seconds_of(t) < end)
+            long_ = sum(1 for _, b, t, code in rows if t and code == "MT" and b == user and end - 12000 <= seconds_of(t) < end)
+            if short and long_:
+                want.add((end, user, short, long_))
+    got = [(seconds_of(x["window_end"]), x["user_id"], x["short_n"], x["long_n"]) for x in joined.collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_blocked_words_and_dropped_total(spark):
     lines = spark.createDataFrame([("a a b x y",)], "value string")
     terms = spark.createDataFrame([("blocked", "a"), ("blocked", "b"), ("blocked", "c"),
